@@ -148,3 +148,12 @@ def lookup_lists(lines: DataFrame, side_words: DataFrame) -> DataFrame:
 
 def side_list_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_lists(_lines(spark, data_dir), table(spark, data_dir, "side_words", spread=False))
+
+
+def corpus_word_counts(lines: DataFrame) -> DataFrame:
+    """word, cnt over every line: the flagship word count, case kept."""
+    return word_count(lines)
+
+
+def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus_word_counts(_lines(spark, data_dir))

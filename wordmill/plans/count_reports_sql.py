@@ -16,9 +16,9 @@ WITH clean AS (
 """
 
 TOP_KEYS_SQL = CLEAN_RECORDS_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY total DESC, CAST(key AS BLOB)) AS INTEGER) AS rank, key, total
+SELECT CAST(row_number() OVER (ORDER BY total DESC, encode(key)) AS INTEGER) AS rank, key, total
 FROM (SELECT key, CAST(sum(value) AS BIGINT) AS total FROM clean GROUP BY key)
-ORDER BY total DESC, CAST(key AS BLOB) LIMIT 100
+ORDER BY total DESC, encode(key) LIMIT 100
 """
 
 COUNT_RUN_AUDIT_SQL = """
@@ -35,3 +35,37 @@ SELECT run,
        CAST(coalesce((SELECT sum(value) FROM d d2 WHERE d2.run = a.run AND NOT d2.hidden), 0) AS BIGINT) AS total
 FROM r a GROUP BY run
 """
+
+JAVA_HASH_SQL = """
+WITH k AS (SELECT DISTINCT key FROM kv_records),
+units AS (
+  SELECT key, flatten(list_transform(string_split(key, ''), lambda ch:
+           CASE WHEN unicode(ch) > 65535
+                THEN [55296 + ((unicode(ch) - 65536) >> 10), 56320 + ((unicode(ch) - 65536) & 1023)]
+                ELSE [unicode(ch)] END)) AS u
+  FROM k
+), unsigned AS (
+  SELECT key, CASE WHEN length(key) = 0 THEN 0
+                   ELSE list_reduce(list_prepend(CAST(0 AS BIGINT), list_transform(u, lambda x: CAST(x AS BIGINT))),
+                                    lambda h, x: (h * 31 + x) % 4294967296) END AS h
+  FROM units
+), hashed AS (
+  SELECT key, CAST(CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END AS INTEGER) AS java_hash FROM unsigned
+)
+"""
+
+JAVA_HASH_SHARD_SQL = JAVA_HASH_SQL + """
+SELECT key, java_hash, CAST(((java_hash % 7) + 7) % 7 AS INTEGER) AS shard FROM hashed
+"""
+
+SORT_WITHIN_SHARDS_SQL = JAVA_HASH_SQL + """
+SELECT key, shard, row_number() OVER (PARTITION BY shard ORDER BY encode(key)) - 1 AS pos
+FROM (SELECT key, CAST(((java_hash % 7) + 7) % 7 AS INTEGER) AS shard FROM hashed)
+"""
+
+NORMALIZED_KEY_TOTALS_SQL = CLEAN_RECORDS_SQL + """
+SELECT norm AS key, CAST(sum(value) AS BIGINT) AS total, count(DISTINCT key) AS variants
+FROM (SELECT lower(regexp_replace(key, '^\\s+|\\s+$', '', 'g')) AS norm, key, value FROM clean)
+WHERE norm <> ''
+GROUP BY norm
+"""
