@@ -109,8 +109,11 @@ def _decode_batches(batches):
                 nos.append(i)
                 keys.append(k)
                 values.append(v)
-        yield pd.DataFrame({"source_path": paths, "record_no": pd.Series(nos, dtype="int64"),
-                            "key": keys, "value": pd.Series(values, dtype="int32")})
+        if paths:
+            yield pd.DataFrame({"source_path": pd.Series(paths, dtype=object),
+                                "record_no": pd.Series(nos, dtype="int64"),
+                                "key": pd.Series(keys, dtype=object),
+                                "value": pd.Series(values, dtype="int32")})
 
 
 def read_sequence_records(spark: SparkSession, root: str) -> DataFrame:
