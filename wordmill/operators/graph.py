@@ -27,6 +27,7 @@ def root_pointers(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     ancestor's ancestor and adds up the steps, so a chain of length L needs
     about log2(L) rounds.  Nodes on a parent cycle have no root and get null.
     """
+    is_root = nodes.select(F.col("id").alias("anc"), F.col("parent").isNull().alias("_real_root"))
     state = nodes.select("id", F.coalesce("parent", "id").alias("anc"),
                          F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth"))
     state = _checkpoint(state)
@@ -39,11 +40,13 @@ def root_pointers(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         moved = nxt.where("_moved").limit(1).count()
         state = nxt.drop("_moved")
         if not moved:
-            return state.select("id", F.col("anc").alias("root"), F.col("depth").cast("int").alias("depth"))
-    # Still moving after max_rounds: the remaining movers sit on cycles.
-    final = state.join(state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2")), "anc", "left")
-    root = F.when(F.col("anc2") == F.col("anc"), F.col("anc"))
-    return final.select("id", root.alias("root"), F.when(root.isNotNull(), F.col("depth")).cast("int").alias("depth"))
+            break
+    # A real root has no parent; an ancestor that points on (a cycle) is no root.
+    final = state.join(is_root, "anc", "left").join(
+        state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2")), "anc", "left")
+    ok = F.coalesce(F.col("_real_root"), F.lit(False)) & (F.col("anc2") == F.col("anc"))
+    return final.select("id", F.when(ok, F.col("anc")).alias("root"),
+                        F.when(ok, F.col("depth")).cast("int").alias("depth"))
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
