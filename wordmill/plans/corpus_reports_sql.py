@@ -66,3 +66,45 @@ SELECT file_path, count(*) AS lines,
        CAST(sum(len(regexp_extract_all(value, '[A-Za-z]{3,}'))) AS BIGINT) AS words
 FROM text_lines GROUP BY file_path
 """
+
+TREE_WORD_COUNT_SQL = """
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_extract_all(value, '[A-Za-z]{3,}')) AS word FROM text_lines
+      WHERE NOT regexp_matches(substr(file_path, length('/data/corpus/') + 1), '(^|/)[_.]'))
+GROUP BY word
+"""
+
+TEXT_LINES_AS_READ_SQL = """
+SELECT file_path, line_offset,
+       CASE WHEN line_offset = 0 AND starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END AS value
+FROM text_lines
+"""
+
+STOP_WORD_FILTERED_COUNT_SQL = """
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_extract_all(value, '[A-Za-z]{3,}')) AS word FROM text_lines)
+WHERE word NOT IN (SELECT word FROM side_words WHERE list_name = 'stop')
+GROUP BY word
+"""
+
+WORD_COUNT_INT_SQL = """
+SELECT word, CAST(count(*) AS INTEGER) AS cnt
+FROM (SELECT unnest(regexp_extract_all(value, '[A-Za-z]{3,}')) AS word FROM text_lines)
+GROUP BY word
+"""
+
+WORD_COUNT_TOTALS_SQL = """
+SELECT count(*) AS distinct_words, CAST(sum(cnt) AS BIGINT) AS words
+FROM (SELECT word, count(*) AS cnt
+      FROM (SELECT unnest(regexp_extract_all(value, '[A-Za-z]{3,}')) AS word FROM text_lines) GROUP BY word)
+"""
+
+USER_MAP_FUNCTION_SQL = """
+SELECT line_id, unnest(regexp_extract_all(value, '[A-Za-z]{3,}')) AS word, 1 AS one FROM text_lines
+"""
+
+UNICODE_WORD_COUNT_SQL = """
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_extract_all(value, '\\pL{3,}')) AS word FROM text_lines)
+GROUP BY word
+"""

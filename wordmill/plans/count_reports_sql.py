@@ -69,3 +69,57 @@ FROM (SELECT lower(regexp_replace(key, '^\\s+|\\s+$', '', 'g')) AS norm, key, va
 WHERE norm <> ''
 GROUP BY norm
 """
+
+RECORDS_AS_READ_SQL = """
+SELECT DISTINCT source_path, record_no, key, value FROM kv_records
+"""
+
+SHARD_MERGE_SQL = """
+SELECT key, CAST(sum(value) AS BIGINT) AS total, count(*) AS n_records
+FROM (SELECT DISTINCT ON (source_path, record_no) source_path, record_no, key, value FROM kv_records
+      WHERE NOT regexp_matches(substr(source_path, length('/data/counts/') + 1), '(^|/)[_.]'))
+GROUP BY key
+"""
+
+KEY_TOTAL_LINES_SQL = """
+SELECT key || chr(9) || CAST(CAST(sum(value) AS BIGINT) AS VARCHAR) AS line FROM kv_records GROUP BY key
+"""
+
+USER_REDUCE_GROUPS_SQL = """
+SELECT key, CAST(sum(value) AS BIGINT) AS total FROM kv_records GROUP BY key
+"""
+
+SHARDED_WORD_COUNT_SQL = """
+WITH k AS (
+  SELECT word AS key, count(*) AS cnt
+  FROM (SELECT unnest(regexp_extract_all(value, '[A-Za-z]{3,}')) AS word FROM text_lines) GROUP BY word
+), units AS (
+  SELECT key, cnt, flatten(list_transform(string_split(key, ''), lambda ch:
+           CASE WHEN unicode(ch) > 65535
+                THEN [55296 + ((unicode(ch) - 65536) >> 10), 56320 + ((unicode(ch) - 65536) & 1023)]
+                ELSE [unicode(ch)] END)) AS u
+  FROM k
+), hashed AS (
+  SELECT key, cnt, list_reduce(list_prepend(CAST(0 AS BIGINT), list_transform(u, lambda x: CAST(x AS BIGINT))),
+                               lambda h, x: (h * 31 + x) % 4294967296) AS h
+  FROM units
+), sharded AS (
+  SELECT key, cnt, CAST((((CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) % 7) + 7) % 7 AS INTEGER) AS shard
+  FROM hashed
+)
+SELECT key AS word, cnt, shard, row_number() OVER (PARTITION BY shard ORDER BY encode(key)) - 1 AS pos FROM sharded
+"""
+
+SHARD_PLACEMENT_CHECK_SQL = JAVA_HASH_SQL + """
+, r AS (
+  SELECT regexp_replace(source_path, '/part-r-[^/]*$', '') AS run, source_path, key,
+         CAST(regexp_extract(source_path, 'part-r-0*([0-9]+)$', 1) AS INTEGER) AS shard
+  FROM kv_records WHERE NOT regexp_matches(source_path, '/_')
+), n AS (SELECT run, count(DISTINCT source_path) AS n FROM r GROUP BY run),
+placed AS (
+  SELECT DISTINCT r.run, r.key, r.shard, CAST(((h.java_hash % n.n) + n.n) % n.n AS INTEGER) AS expected
+  FROM r JOIN n USING (run) JOIN hashed h USING (key)
+), spread AS (SELECT run, key, count(*) AS k FROM placed GROUP BY run, key)
+SELECT p.run, p.key, p.shard, p.expected FROM placed p JOIN spread s USING (run, key)
+WHERE p.shard <> p.expected OR s.k > 1
+"""

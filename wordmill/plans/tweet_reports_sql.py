@@ -155,3 +155,91 @@ SELECT d.day, CAST(count(f.word) AS BIGINT) AS new_words,
 FROM days d LEFT JOIN first_day f ON f.day = d.day
 GROUP BY d.day
 """
+
+URL_HOST_COUNTS_SQL = DISTINCT_TWEETS_SQL + """
+SELECT host, count(*) AS tweets FROM (
+  SELECT DISTINCT tweet_id, lower(regexp_extract(u, '^.*?://([^/]*)', 1)) AS host
+  FROM (SELECT tweet_id, unnest(json_extract_string(j, '$.entities.urls[*].expanded_url')) AS u FROM tweets)
+  WHERE contains(u, '://'))
+GROUP BY host
+"""
+
+GEO_GRID_COUNTS_SQL = DISTINCT_TWEETS_SQL + """
+SELECT CAST(floor(lon) AS INTEGER) AS lon_cell, CAST(floor(lat) AS INTEGER) AS lat_cell, count(*) AS tweets
+FROM (SELECT TRY_CAST(json_extract_string(j, '$.coordinates.coordinates[0]') AS DOUBLE) AS lon,
+             TRY_CAST(json_extract_string(j, '$.coordinates.coordinates[1]') AS DOUBLE) AS lat
+      FROM tweets
+      WHERE json_type(j, '$.coordinates') = 'OBJECT' AND json_type(j, '$.coordinates.coordinates') = 'ARRAY'
+        AND json_array_length(j, '$.coordinates.coordinates') = 2)
+WHERE lon IS NOT NULL AND lat IS NOT NULL
+GROUP BY 1, 2
+"""
+
+RETWEET_COUNTS_SQL = DISTINCT_TWEETS_SQL + """
+SELECT r.tweet_id, r.retweets, r.retweeters, (t.tweet_id IS NOT NULL) AS original_seen
+FROM (SELECT TRY_CAST(json_extract_string(j, '$.retweeted_status.id') AS BIGINT) AS tweet_id,
+             count(*) AS retweets, count(DISTINCT user_id) AS retweeters
+      FROM tweets WHERE json_type(j, '$.retweeted_status') = 'OBJECT' GROUP BY 1) r
+LEFT JOIN (SELECT tweet_id FROM tweets) t ON r.tweet_id = t.tweet_id
+WHERE r.tweet_id IS NOT NULL
+"""
+
+MUTUAL_MENTIONS_SQL = DISTINCT_TWEETS_SQL + """
+, e AS (SELECT src, dst, count(*) AS w
+        FROM (SELECT tweet_id, user_id AS src, unnest(mention_ids) AS dst FROM tweets)
+        WHERE dst IS NOT NULL AND dst <> src GROUP BY src, dst)
+SELECT a.src AS u1, a.dst AS u2, a.w AS u1_to_u2, b.w AS u2_to_u1
+FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst
+"""
+
+BIGRAM_RELATIVE_FREQUENCY_SQL = DISTINCT_TWEETS_SQL + """
+, b AS (
+  SELECT w[i] AS w1, w[i + 1] AS w2, count(*) AS cnt
+  FROM (SELECT list_transform(regexp_extract_all(coalesce(text, ''), '[A-Za-z]{3,}'), lambda x: lower(x)) AS w FROM tweets) t,
+       range(1, len(w)) AS r(i)
+  GROUP BY 1, 2)
+SELECT w1, w2, cnt, cnt / sum(cnt) OVER (PARTITION BY w1) AS freq FROM b
+"""
+
+WORD_COOCCURRENCE_PAIRS_SQL = DISTINCT_TWEETS_SQL + """
+, s AS (SELECT tweet_id, list_distinct(list_transform(regexp_extract_all(coalesce(text, ''), '[A-Za-z]{3,}'),
+                                                     lambda x: lower(x))) AS ws FROM tweets),
+u AS (SELECT tweet_id, unnest(ws) AS w FROM s)
+SELECT a.w AS w1, b.w AS w2, count(*) AS tweets
+FROM u a JOIN u b ON a.tweet_id = b.tweet_id AND a.w < b.w
+GROUP BY 1, 2
+"""
+
+INVERTED_INDEX_SQL = DISTINCT_TWEETS_SQL + """
+SELECT word, count(*) AS df, list_sort(list(tweet_id)) AS postings
+FROM (SELECT DISTINCT tweet_id, word FROM tweet_words)
+GROUP BY word
+"""
+
+TFIDF_TERMS_PER_DAY_SQL = DISTINCT_TWEETS_SQL + """
+, tf AS (SELECT CAST(created_at AS DATE) AS day, word, count(*) AS cnt FROM tweet_words
+         WHERE created_at IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT word, count(*) AS d FROM tf GROUP BY word),
+nd AS (SELECT count(DISTINCT day) AS n FROM tf),
+scored AS (SELECT tf.day, tf.word, tf.cnt * ln(nd.n / d.d) AS score FROM tf JOIN d USING (word), nd)
+SELECT day, CAST(rank AS INTEGER) AS rank, word, score FROM (
+  SELECT day, word, score, row_number() OVER (PARTITION BY day ORDER BY score DESC, word) AS rank
+  FROM scored WHERE score > 0)
+WHERE rank <= 20
+"""
+
+TRENDING_HASHTAGS_SQL = DISTINCT_TWEETS_SQL + """
+, n AS (SELECT date_trunc('hour', created_at) AS hour, tag, count(*) AS tweets
+        FROM (SELECT created_at, unnest(hashtags) AS tag FROM tweets) WHERE created_at IS NOT NULL GROUP BY 1, 2)
+SELECT a.tag, a.hour, a.tweets, coalesce(sum(b.tweets), 0) / 24.0 AS baseline
+FROM n a LEFT JOIN n b ON a.tag = b.tag AND b.hour >= a.hour - INTERVAL 24 HOUR AND b.hour < a.hour
+GROUP BY a.tag, a.hour, a.tweets
+HAVING a.tweets >= 10 AND a.tweets >= 3 * (coalesce(sum(b.tweets), 0) / 24.0)
+"""
+
+LIST_INPUT_TREE_SQL = """
+SELECT file_path, count(*) AS n_lines, CAST(sum(octet_length(encode(value)) + 1) AS BIGINT) AS n_bytes
+FROM tweet_lines WHERE NOT regexp_matches(substr(file_path, length('/data/tweets/') + 1), '(^|/)[_.]')
+GROUP BY file_path
+"""
