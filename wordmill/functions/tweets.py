@@ -85,13 +85,16 @@ def _wrapped(value: Column) -> Column:
     return F.concat(F.lit("["), value, F.lit("]"))
 
 
-def strict_tweet(value, fields=()) -> Column:
-    """Parsed struct of a tweet line, or null when the line is not a tweet."""
+def strict_tweets(value, fields=()) -> Column:
+    """Array holding the parsed tweet of a line, empty when the line is not a tweet.
+
+    Exploding this array yields zero or one row per line and evaluates the
+    JSON parse exactly once; a filter on a parsed column could otherwise be
+    pushed below the parse and repeat it.
+    """
     v = F.col(value) if isinstance(value, str) else value
     arr = F.from_json(_wrapped(v), _schema(set(fields)), STRICT_JSON)
-    t = F.get(arr, 0)
-    ok = (F.size(arr) == 1) & t["id"].isNotNull() & t["user"]["id"].isNotNull()
-    return F.when(F.coalesce(ok, F.lit(False)), t)
+    return F.filter(F.when(F.size(arr) == 1, arr), lambda t: t["id"].isNotNull() & t["user"]["id"].isNotNull())
 
 
 def _derive(t: Column, name: str) -> Column:
@@ -134,8 +137,7 @@ def parse_tweets(lines: DataFrame, columns=("tweet_id", "user_id"), keep=("line_
     """
     cols = list(dict.fromkeys(["tweet_id", "user_id", *columns]))
     fields = {f for c in cols for f in TWEET_COLUMNS[c]}
-    parsed = lines.select(*keep, strict_tweet(value, fields).alias("_t"))
-    parsed = parsed.where(F.col("_t").isNotNull())
+    parsed = lines.select(*keep, F.explode(strict_tweets(value, fields)).alias("_t"))
     return parsed.select(*keep, *[_derive(F.col("_t"), c).alias(c) for c in cols])
 
 
