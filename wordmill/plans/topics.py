@@ -53,3 +53,7 @@ def topic_terms(lines: DataFrame, k: int = 8, n_terms: int = 10, seed: int = 7)
 
 def tweet_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return tweet_topic_mixtures(table(spark, data_dir, "tweet_lines"))
+
+
+def tweet_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topic_terms(table(spark, data_dir, "tweet_lines"))

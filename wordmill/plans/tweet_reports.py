@@ -202,14 +202,17 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_active_accounts(lines: DataFrame, k: int = 50) -> DataFrame:
+    """The k accounts with most distinct tweets and the name on each one's latest tweet id.
+
+    Counting and the greatest tweet id are fixed-width hash aggregates; the
+    names are then fetched for the k winners only, a side of exactly k rows.
+    """
     t = tweets(lines, ["screen_name"])
-    # max_by over (id, name) picks the name of the account's greatest tweet id
-    # with a fixed-size buffer per account; partial aggregation keeps the hot
-    # account to one row per task.
-    per = t.groupBy("user_id").agg(F.count(F.lit(1)).alias("tweets"),
-                                   F.max_by("screen_name", "tweet_id").alias("screen_name"))
+    per = t.groupBy("user_id").agg(F.count(F.lit(1)).alias("tweets"), F.max("tweet_id").alias("tweet_id"))
     best = top_k(per, [F.col("tweets").desc(), F.col("user_id")], k)
-    return best.select(F.col("rank").cast("int"), "user_id", "tweets", "screen_name")
+    names = t.select("tweet_id", "screen_name").join(F.broadcast(best.select("tweet_id")), "tweet_id")
+    out = best.join(names, "tweet_id", "left")
+    return out.select(F.col("rank").cast("int"), "user_id", "tweets", "screen_name")
 
 
 def top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

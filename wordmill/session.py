@@ -9,13 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution for runtime re-planning
-#: (coalescing small shuffle partitions and splitting skewed join partitions)
-#: and UTC so that day and hour buckets of event time never shift.
+#: (coalescing small shuffle partitions, splitting skewed join partitions,
+#: broadcasting a join side only once its measured size is small) and UTC so
+#: that day and hour buckets of event time never shift.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Broadcast joins only from sizes measured at run time, never from
+    # optimizer estimates; explicit broadcasts are size-checked by the caller.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.ui.enabled": "false",
 }
 
