@@ -77,3 +77,17 @@ def test_tweet_fields_and_first_copy(spark):
 def test_non_string_text_is_null(spark):
     df = spark.createDataFrame([(1, '{"id": 1, "user": {"id": 2}, "text": 12}')], "line_id long, value string")
     assert parse_tweets(df, ["text"]).first().text is None
+
+
+def test_buckets_are_utc_in_any_session_zone(spark):
+    from wordmill.functions.tweets import event_day, event_hour
+
+    df = spark.createDataFrame([(1796086901283,)], "ms long").select(F.timestamp_millis("ms").alias("ts"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        r = df.select(event_day("ts").alias("d"), F.unix_micros(event_hour("ts")).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert str(r.d) == "2026-12-01"
+    assert r.h == 1796086901283 // 3_600_000 * 3_600_000_000

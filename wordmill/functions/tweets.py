@@ -184,9 +184,17 @@ def classify(value) -> Column:
     return F.struct(kind.alias("kind"), tid.alias("tweet_id"))
 
 
+_US_PER_DAY = 86_400_000_000
+_US_PER_HOUR = 3_600_000_000
+
+
 def event_day(ts) -> Column:
-    return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
+    """UTC calendar day of an instant, whatever the session time zone."""
+    us = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_from_unix_date(F.floor(us / _US_PER_DAY).cast("int"))
 
 
 def event_hour(ts) -> Column:
-    return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
+    """Start of the UTC hour holding an instant, whatever the session time zone."""
+    us = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_micros(F.floor(us / _US_PER_HOUR) * _US_PER_HOUR)
