@@ -27,3 +27,21 @@ def test_counts_add_up_and_ignore_partitioning(spark, texts, parts):
     b = {r.word: r.cnt for r in word_count(df.repartition(parts)).collect()}
     assert sum(a.values()) == tokens
     assert a == b
+
+
+def test_json_word_count_leaves_keys_out(spark):
+    from wordmill.operators.aggregate import json_word_count
+
+    df = spark.createDataFrame([('{"text": "hello world", "user": "someone"}',), ("not json",)], "value string")
+    assert sorted(tuple(r) for r in json_word_count(df).collect()) == [("hello", 1), ("world", 1)]
+
+
+def test_shard_layout_places_by_rule(spark):
+    from pyspark.sql import functions as F
+
+    from wordmill.operators.layout import shard_by_key, sort_within_shards
+
+    df = spark.createDataFrame([(k,) for k in ["b", "a", "C", "d", "e"]], "key string")
+    placed = sort_within_shards(shard_by_key(df, "key", 3, F.length("key") + F.ascii("key")), "key")
+    rows = placed.select("key", F.spark_partition_id().alias("p")).collect()
+    assert all(r.p == (1 + ord(r.key)) % 3 for r in rows)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json_text import json_text
 from ..functions.words import ASCII_WORD, words
 
 
@@ -27,3 +28,13 @@ def word_count(df: DataFrame, text: str = "value", pattern: str = ASCII_WORD,
     """Occurrences of each word of ``text``, optionally per ``by`` columns."""
     tokens = df.select(*by, F.explode(words(text, pattern, lower)).alias("word"))
     return tokens.groupBy(*by, "word").agg(F.count(F.lit(1)).alias(cnt))
+
+
+def extract_json_text(df: DataFrame, col: str = "value", field: str = "text", out: str = "text") -> DataFrame:
+    """``df`` with ``out`` = the top-level ``field`` of each JSON line, ``""`` when unusable."""
+    return df.withColumn(out, json_text(col, field))
+
+
+def json_word_count(df: DataFrame, col: str = "value", field: str = "text", cnt: str = "cnt") -> DataFrame:
+    """Word counts of the ``field`` of JSON lines only, leaving keys and other fields out."""
+    return word_count(df.select(json_text(col, field).alias("_text")), "_text", cnt=cnt)

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.java_hash import java_hash_shard
 from ..functions.json_text import json_text
 from ..functions.words import ASCII_WORD
 from ..operators.aggregate import word_count
 from ..operators.custom import emit_nothing, flat_map, reduce_groups
+from ..operators.layout import shard_by_key, sort_within_shards
 from ..operators.side import bounded_broadcast
 from ..session import fresh_dir
 from ..sinks.noop import discard
@@ -102,8 +102,7 @@ def word_count_sequence_output_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def shard_sorted(counts: DataFrame, n_shards: int = 7, key: str = "word") -> DataFrame:
     """Place each row in partition = Java hash shard of ``key``, sorted by key bytes."""
-    placed = counts.repartitionById(n_shards, java_hash_shard(key, n_shards))
-    return placed.sortWithinPartitions(F.col(key).cast("binary"))
+    return sort_within_shards(shard_by_key(counts, key, n_shards), key)
 
 
 def run_sharded_word_count(lines: DataFrame, output_path: str, n_shards: int = 7,
