@@ -108,3 +108,12 @@ SELECT word, count(*) AS cnt
 FROM (SELECT unnest(regexp_extract_all(value, '\\pL{3,}')) AS word FROM text_lines)
 GROUP BY word
 """
+
+REPEATED_LINES_SQL = """
+SELECT line, count(*) AS occurrences, count(DISTINCT file_path) AS files
+FROM (SELECT file_path,
+             regexp_replace(value, '^[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}\\x{001C}-\\x{001F}]+|[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}\\x{001C}-\\x{001F}]+$', '', 'g') AS line
+      FROM text_lines)
+WHERE line <> ''
+GROUP BY line HAVING count(*) >= 2
+"""
