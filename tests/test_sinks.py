@@ -78,3 +78,33 @@ def test_sharded_output(spark, scratch):
     for shard in {r.shard for r in rows}:
         in_file = [r.word for r in sorted(rows, key=lambda r: r.pos) if r.shard == shard]
         assert in_file == sorted(in_file, key=lambda w: w.encode())
+
+
+from hypothesis import given, settings, strategies as st
+
+_KEYS = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\t\n\r"), max_size=15)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.dictionaries(_KEYS, st.integers(-2**31, 2**31 - 1), max_size=12))
+def test_text_round_trip_is_lossless(spark, tmp_path_factory, rows):
+    from wordmill.sinks.text import read_key_value_text
+
+    out = str(tmp_path_factory.mktemp("kv")) + "/o"
+    df = spark.createDataFrame(list(rows.items()), "key string, value bigint")
+    write_key_value_text(df, out)
+    assert {r.key: r.value for r in read_key_value_text(spark, out).collect()} == rows
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.dictionaries(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=15),
+                       st.integers(-2**31, 2**31 - 1), max_size=12))
+def test_sequence_round_trip_is_lossless(spark, tmp_path_factory, rows):
+    from wordmill.sinks.sequence import write_sequence_file
+    from wordmill.sources.sequence import read_sequence_file, read_sequence_records
+
+    out = str(tmp_path_factory.mktemp("seq")) + "/o"
+    df = spark.createDataFrame(list(rows.items()), "key string, value bigint")
+    write_sequence_file(df, out)
+    assert {r.key: r.value for r in read_sequence_file(spark, out).collect()} == rows
+    assert {r.key: r.value for r in read_sequence_records(spark, out).collect()} == rows

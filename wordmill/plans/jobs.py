@@ -158,7 +158,7 @@ def key_totals_text(spark: SparkSession, records: DataFrame, output_path: str,
 
 def write_key_value_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key totals written as ``key<TAB>total`` lines, returned as the written lines."""
-    records = table(spark, data_dir, "kv_records")
+    records = table(spark, data_dir, "kv_records", spread=False)
     out = fresh_dir(spark, "key-totals")
     key_totals_text(spark, records, out)
     return spark.read.text(out).select(F.col("value").alias("line"))
