@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the corpus reports return.
+"""Expected-result SQL (DuckDB dialect) stating what the corpus reports return.
 
 Each constant is a complete query over a view named ``text_lines`` (and
 ``side_words`` where used); the tests compare them with the Spark reports.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the count-record reports return.
+"""Expected-result SQL (DuckDB dialect) stating what the count-record reports return.
 
 Each constant is a complete query over a view named ``kv_records``; the tests
 compare them with the Spark reports.

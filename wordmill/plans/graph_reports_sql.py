@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the graph reports, using recursive CTEs.
+"""Expected-result SQL (DuckDB dialect) for the graph reports, using recursive CTEs.
 
 Each constant is a complete query over a view named ``tweet_lines``; the
 tests compare them with the Spark reports.

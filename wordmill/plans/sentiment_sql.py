@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sentiment reports.
+"""Expected-result SQL (DuckDB dialect) for the sentiment reports.
 
 Each constant is a complete query over views named ``tweet_lines``,
 ``side_words`` and ``tweet_labels``; the tests compare them with Spark.

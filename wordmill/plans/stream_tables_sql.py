@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stream-table jobs.
+"""Expected-result SQL (DuckDB dialect) for the stream-table jobs.
 
 Each constant is a complete query over views named ``tweet_lines`` and
 ``side_words``; the tests compare them with the Spark jobs.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the tweet reports return.
+"""Expected-result SQL (DuckDB dialect) stating what the tweet reports return.
 
 Each constant is a complete query over a view named ``tweet_lines`` (and
 ``side_words`` where used).  The test suite runs them in DuckDB and compares

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming jobs.
+"""Expected-result SQL (DuckDB dialect) for the final results of the streaming jobs.
 
 After all lines have arrived, each stream's output equals a batch query over
 the whole ``tweet_lines`` view; these constants state those queries.
