@@ -40,3 +40,40 @@ def test_cleanup_emits_once_per_task(spark):
 def test_user_tokenizer(spark):
     df = spark.createDataFrame([(1, "don't stop"), (2, "")], "line_id long, value string")
     assert [tuple(r) for r in user_word_pairs(df).collect()] == [(1, "don", 1), (1, "stop", 1)]
+
+
+def test_side_file_stop_list(spark, scratch):
+    import re
+
+    from wordmill.operators.side import with_side_data
+
+    # B1 as a join: the stop list as a small table, anti-joined.
+    lines = spark.createDataFrame([("the cat and dog",)], "value string")
+    from wordmill.operators.aggregate import word_count
+
+    stops = spark.createDataFrame([("the",), ("and",)], "word string")
+    kept = with_side_data(word_count(lines), stops, "word", "left_anti")
+    assert sorted(r.word for r in kept.collect()) == ["cat", "dog"]
+
+    # U1 with a side file shipped to every task and loaded once in setup.
+    path = f"{scratch}/stop.txt"
+    with open(path, "w") as fh:
+        fh.write("the\nand\n")
+
+    def load(paths):
+        with open(paths[0]) as fh:
+            return {w.strip() for w in fh}
+
+    stop_words = {}
+
+    def setup(paths):
+        stop_words["s"] = load(paths)
+        return None
+
+    def emit(rec):
+        for w in re.findall("[A-Za-z]{3,}", rec["value"]):
+            if w not in stop_words["s"]:
+                yield (w,)
+
+    out = flat_map(lines, emit, "word string", setup=setup, files=[path])
+    assert sorted(r.word for r in out.collect()) == ["cat", "dog"]

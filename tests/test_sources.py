@@ -86,3 +86,14 @@ def test_decoder_positions(spark, scratch):
     part = [p for p in os.listdir(f"{scratch}/one") if p.startswith("part-")][0]
     with open(f"{scratch}/one/{part}", "rb") as fh:
         assert list(decode_sequence_file(fh.read())) == rows
+
+
+def test_overwriting_record_input_is_refused(spark, scratch):
+    from wordmill.sinks.guard import OverwritesInputError
+
+    rows = [("keep", 1)]
+    write_sequence_file(spark.createDataFrame(rows, "key string, value bigint"), f"{scratch}/rec")
+    df = read_sequence_file(spark, f"{scratch}/rec")
+    with pytest.raises(OverwritesInputError):
+        write_sequence_file(df, f"{scratch}/rec", mode="overwrite")
+    assert [tuple(r) for r in read_sequence_file(spark, f"{scratch}/rec").collect()] == rows

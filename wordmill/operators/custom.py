@@ -39,19 +39,34 @@ def emit_nothing(*_args, **_kwargs) -> Iterable:
     return ()
 
 
-def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema,
-             setup: Callable[[], Any] | None = None,
-             cleanup: Callable[[Any], Iterable[tuple]] | None = None) -> DataFrame:
+def flat_map(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema,
+             setup: Callable[..., Any] | None = None,
+             cleanup: Callable[[Any], Iterable[tuple]] | None = None,
+             files: Iterable[str] = ()) -> DataFrame:
     """Apply ``fn`` to each record (a dict of its columns), emitting zero or more rows.
 
     ``setup()`` runs once per task before the first record and its result is
     passed to ``cleanup(state)``, which runs after the last record and may
     emit rows of its own.  Empty output keeps ``schema``.
+
+    ``files`` are side files shipped to every task (``SparkContext.addFile``);
+    when given, ``setup`` receives their local paths, in order, so it can load
+    them once per task.
     """
     st = _struct(schema)
+    names = []
+    for f in files:
+        df.sparkSession.sparkContext.addFile(f)
+        names.append(f.rstrip("/").rsplit("/", 1)[-1])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = setup() if setup else None
+        if names:
+            from pyspark import SparkFiles
+
+            local = [SparkFiles.get(n) for n in names]
+            state = setup(local) if setup else None
+        else:
+            state = setup() if setup else None
         for pdf in batches:
             out = [row for rec in pdf.to_dict("records") for row in fn(rec)]
             if out:

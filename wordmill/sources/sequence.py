@@ -36,7 +36,17 @@ def read_sequence_file(spark: SparkSession, path: str, key_class: str = TEXT, va
     sc = spark.sparkContext
     rdd = sc.newAPIHadoopFile(path, "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat",
                               key_class, value_class, conf=_RECURSIVE if recursive else None)
-    return spark.createDataFrame(rdd, schema)
+    records = spark.createDataFrame(rdd, schema)
+    # A DataFrame built from an RDD reports no input files, which would hide
+    # them from the sinks' guard against overwriting a job's own input.  A
+    # scan of the same files that never yields a row (no file has a negative
+    # length) keeps them visible to inputFiles() without reading their bytes.
+    listing = spark.read.format("binaryFile")
+    if recursive:
+        listing = listing.option("recursiveFileLookup", "true")
+    marker = listing.load(path).where(F.col("length") < 0)
+    marker = marker.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in records.schema.fields])
+    return records.unionByName(marker)
 
 
 def _read_vint(buf: bytes, pos: int) -> tuple[int, int]:
