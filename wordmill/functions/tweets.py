@@ -36,17 +36,14 @@ STRICT_JSON = {
 
 #: Parse types of the tweet fields jobs may request (Spark DDL).  ``text`` is a
 #: variant so that a JSON string can be told apart from a number or boolean.
+#: ``user`` and ``entities`` are built from only the subfields a job needs.
 TWEET_FIELDS = {
     "id": "bigint",
-    "user": "struct<id: bigint, screen_name: string, followers_count: bigint, lang: string>",
     "text": "variant",
     "lang": "string",
     "source": "string",
     "timestamp_ms": "string",
     "created_at": "string",
-    "entities": ("struct<hashtags: array<struct<text: string>>, "
-                 "user_mentions: array<struct<screen_name: string, id: bigint>>, "
-                 "urls: array<struct<expanded_url: string>>>"),
     "in_reply_to_status_id": "bigint",
     "in_reply_to_user_id": "bigint",
     "coordinates": "struct<type: string, coordinates: array<double>>",
@@ -54,20 +51,29 @@ TWEET_FIELDS = {
     "retweet_count": "bigint",
 }
 
-#: Output columns derived from the parsed fields, and the fields each needs.
+#: Subfields of the nested objects, by parent field.
+NESTED_FIELDS = {
+    "user": {"id": "bigint", "screen_name": "string", "followers_count": "bigint", "lang": "string"},
+    "entities": {"hashtags": "array<struct<text: string>>",
+                 "user_mentions": "array<struct<screen_name: string, id: bigint>>",
+                 "urls": "array<struct<expanded_url: string>>"},
+}
+
+#: Output columns derived from the parsed fields, and the fields each needs
+#: (``parent.child`` names a subfield of a nested object).
 TWEET_COLUMNS = {
     "tweet_id": ("id",),
-    "user_id": ("user",),
-    "screen_name": ("user",),
-    "followers_count": ("user",),
-    "user_lang": ("user",),
+    "user_id": ("user.id",),
+    "screen_name": ("user.screen_name",),
+    "followers_count": ("user.followers_count",),
+    "user_lang": ("user.lang",),
     "text": ("text",),
     "lang": ("lang",),
     "source": ("source",),
     "created_at": ("timestamp_ms",),
-    "hashtags": ("entities",),
-    "mention_ids": ("entities",),
-    "urls": ("entities",),
+    "hashtags": ("entities.hashtags",),
+    "mention_ids": ("entities.user_mentions",),
+    "urls": ("entities.urls",),
     "in_reply_to_status_id": ("in_reply_to_status_id",),
     "in_reply_to_user_id": ("in_reply_to_user_id",),
     "coordinates": ("coordinates",),
@@ -77,8 +83,17 @@ TWEET_COLUMNS = {
 
 
 def _schema(fields) -> str:
-    names = ["id", "user"] + [f for f in TWEET_FIELDS if f in fields and f not in ("id", "user")]
-    return "array<struct<" + ", ".join(f"`{n}`: {TWEET_FIELDS[n]}" for n in names) + ">>"
+    """Array-of-struct DDL holding ``id``, ``user.id`` and the requested fields only."""
+    fields = set(fields) | {"id", "user.id"}
+    parts = []
+    for name, ddl in TWEET_FIELDS.items():
+        if name in fields:
+            parts.append(f"`{name}`: {ddl}")
+    for parent, subs in NESTED_FIELDS.items():
+        chosen = [f"`{k}`: {v}" for k, v in subs.items() if f"{parent}.{k}" in fields]
+        if chosen:
+            parts.append(f"`{parent}`: struct<{', '.join(chosen)}>")
+    return "array<struct<" + ", ".join(parts) + ">>"
 
 
 def _wrapped(value: Column) -> Column:

@@ -157,3 +157,9 @@ def corpus_word_counts(lines: DataFrame) -> DataFrame:
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_word_counts(_lines(spark, data_dir))
+
+
+def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """word, cnt over the text of every row of the ``documents`` prose table."""
+    docs = table(spark, data_dir, "documents").select(F.col("text").alias("value"))
+    return word_count(docs)

@@ -117,3 +117,9 @@ FROM (SELECT file_path,
 WHERE line <> ''
 GROUP BY line HAVING count(*) >= 2
 """
+
+DOCUMENT_WORD_COUNT_SQL = """
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-z]{3,}')) AS word FROM documents)
+GROUP BY word
+"""
