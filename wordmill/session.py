@@ -21,6 +21,11 @@ RECOMMENDED_CONF = {
     # optimizer estimates; explicit broadcasts are size-checked by the caller.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    # Streaming state (seen tweet ids, open windows) lives in RocksDB on local
+    # disk with changelog checkpoints, not on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
