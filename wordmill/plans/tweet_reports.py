@@ -370,12 +370,36 @@ def word_cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_pairs(_lines(spark, data_dir))
 
 
-def postings(lines: DataFrame) -> DataFrame:
-    """word, df, postings = ascending distinct tweet ids containing the word."""
+#: Width of a posting block in tweet-id space.  Tweet ids grow with time, so
+#: a block holds the ids of a bounded stretch of the collection.
+POSTING_BLOCK = 1 << 40
+
+
+def posting_blocks(lines: DataFrame, block: int = POSTING_BLOCK) -> DataFrame:
+    """word, block, postings: ascending tweet ids per word and id range.
+
+    This is the layout to store and query at scale: each row is bounded by
+    the ids of one block, however common the word, and a word's full list is
+    its blocks in block order.
+    """
     t = tweets(lines, ["text"])
     wt = t.select("tweet_id", F.explode(F.array_distinct(words("text", lower=True))).alias("word"))
-    return wt.groupBy("word").agg(F.count(F.lit(1)).alias("df"),
-                                  F.array_sort(F.collect_list("tweet_id")).alias("postings"))
+    wt = wt.withColumn("block", F.floor(F.col("tweet_id") / F.lit(block)).cast("bigint"))
+    return wt.groupBy("word", "block").agg(F.array_sort(F.collect_list("tweet_id")).alias("postings"))
+
+
+def postings(lines: DataFrame) -> DataFrame:
+    """word, df, postings = ascending distinct tweet ids containing the word.
+
+    Built from :func:`posting_blocks`: the id lists are gathered block by
+    block and only concatenated in block order per word, so the final step
+    moves sorted blocks rather than single ids.  A word's row still holds its
+    whole list, which bounds this form by the largest posting list.
+    """
+    blocks = posting_blocks(lines)
+    per = blocks.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("block", "postings"))).alias("_b"))
+    merged = F.flatten(F.transform("_b", lambda b: b["postings"]))
+    return per.select("word", F.size(merged).cast("bigint").alias("df"), merged.alias("postings"))
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
