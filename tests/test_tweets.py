@@ -91,3 +91,15 @@ def test_buckets_are_utc_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert str(r.d) == "2026-12-01"
     assert r.h == 1796086901283 // 3_600_000 * 3_600_000_000
+
+
+def test_vocabulary_growth_keeps_days_without_words(spark):
+    from wordmill.plans.tweet_reports import vocabulary_growth
+
+    # Made-up tweets on two days; the second day's tweet has no words.
+    rows = [(1, '{"id": 1, "user": {"id": 1}, "text": "alpha beta", "timestamp_ms": "1796086901283"}'),
+            (2, '{"id": 2, "user": {"id": 1}, "text": "12 34", "timestamp_ms": "1796186901283"}'),
+            (3, '{"id": 3, "user": {"id": 1}, "text": "beta gamma", "timestamp_ms": "1796286901283"}')]
+    lines = spark.createDataFrame(rows, "line_id long, value string")
+    got = [(str(r.day), r.new_words, r.vocabulary) for r in vocabulary_growth(lines).orderBy("day").collect()]
+    assert got == [("2026-12-01", 2, 2), ("2026-12-02", 0, 2), ("2026-12-03", 1, 3)]

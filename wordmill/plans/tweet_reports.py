@@ -298,8 +298,9 @@ def top_words_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_by_day(lines: DataFrame, k: int = 20) -> DataFrame:
     """Each day's k words of highest tf * ln(D / d), a day being one document."""
     tf = day_word_counts(lines)
-    # D, the number of days, is a scalar subquery over the distinct days.
-    n_days = tf.select("day").distinct().agg(F.count(F.lit(1))).scalar()
+    # D, the number of days with tweets, is a scalar subquery.
+    days = tweets(lines, ["created_at"]).where(F.col("created_at").isNotNull())
+    n_days = days.select(event_day("created_at").alias("day")).distinct().agg(F.count(F.lit(1))).scalar()
     df_ = tf.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
     scored = tf.join(df_, "word")
     scored = scored.withColumn("score", F.col("cnt") * F.log(n_days / F.col("d")))
@@ -313,12 +314,16 @@ def tfidf_terms_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_growth(lines: DataFrame) -> DataFrame:
-    """day, new_words (first used that day), vocabulary (first used on or before it)."""
-    dw = tweet_words(lines, ["created_at"]).where(F.col("created_at").isNotNull())
-    dw = dw.select(event_day("created_at").alias("day"), "word")
+    """day, new_words (first used that day), vocabulary (first used on or before it).
+
+    Every day with tweets gets a row, including a day whose tweets hold no words.
+    """
+    t = tweets(lines, ["text", "created_at"]).where(F.col("created_at").isNotNull())
+    t = t.select(event_day("created_at").alias("day"), "text")
+    dw = t.select("day", F.explode(words("text", lower=True)).alias("word"))
     first = dw.groupBy("word").agg(F.min("day").alias("day"))
     per_day = first.groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
-    all_days = dw.select("day").distinct()
+    all_days = t.select("day").distinct()
     out = all_days.join(per_day, "day", "left").withColumn("new_words", F.coalesce("new_words", F.lit(0)).cast("bigint"))
     # One row per day: the running total runs over a handful of rows.
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)

@@ -149,7 +149,7 @@ GROUP BY 1, 2
 NEW_WORDS_PER_DAY_SQL = DISTINCT_TWEETS_SQL + """
 , day_words AS (SELECT CAST(created_at AS DATE) AS day, word FROM tweet_words WHERE created_at IS NOT NULL),
 first_day AS (SELECT word, min(day) AS day FROM day_words GROUP BY word),
-days AS (SELECT DISTINCT day FROM day_words)
+days AS (SELECT DISTINCT CAST(created_at AS DATE) AS day FROM tweets WHERE created_at IS NOT NULL)
 SELECT d.day, CAST(count(f.word) AS BIGINT) AS new_words,
        CAST(sum(count(f.word)) OVER (ORDER BY d.day) AS BIGINT) AS vocabulary
 FROM days d LEFT JOIN first_day f ON f.day = d.day
@@ -221,7 +221,7 @@ TFIDF_TERMS_PER_DAY_SQL = DISTINCT_TWEETS_SQL + """
 , tf AS (SELECT CAST(created_at AS DATE) AS day, word, count(*) AS cnt FROM tweet_words
          WHERE created_at IS NOT NULL GROUP BY 1, 2),
 d AS (SELECT word, count(*) AS d FROM tf GROUP BY word),
-nd AS (SELECT count(DISTINCT day) AS n FROM tf),
+nd AS (SELECT count(DISTINCT CAST(created_at AS DATE)) AS n FROM tweets WHERE created_at IS NOT NULL),
 scored AS (SELECT tf.day, tf.word, tf.cnt * ln(nd.n / d.d) AS score FROM tf JOIN d USING (word), nd)
 SELECT day, CAST(rank AS INTEGER) AS rank, word, score FROM (
   SELECT day, word, score, row_number() OVER (PARTITION BY day ORDER BY score DESC, word) AS rank
