@@ -1,6 +1,5 @@
 """User map and reduce functions."""
 
-from pyspark.sql import functions as F
 
 from wordmill.operators.custom import emit_nothing, flat_map, reduce_groups
 from wordmill.plans.jobs import template_pairs, user_sum, user_word_pairs

@@ -1,7 +1,6 @@
 """Tokenizer rules: ASCII letter runs of three or more, order kept."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from wordmill.functions.words import UNICODE_WORD, tokenize, words
 from wordmill.operators.aggregate import word_count

@@ -88,7 +88,6 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol:
     node without out-edges spreads its rank evenly over all nodes.  Iteration
     stops when no rank changes by more than ``tol``.
     """
-    spark = vertices.sparkSession
     ids = _checkpoint(vertices.select("id").distinct())
     n = ids.count()
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
@@ -109,5 +108,4 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol:
         ranks = nxt.drop("_delta")
         if delta is None or delta <= tol:
             break
-    del spark
     return ranks.select("id", "rank")
