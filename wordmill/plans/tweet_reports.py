@@ -273,8 +273,15 @@ def tweet_words(lines: DataFrame, extra=()) -> DataFrame:
 
 
 def count_lower_words(lines: DataFrame) -> DataFrame:
+    """word, cnt = occurrences, tweets = distinct tweets containing it.
+
+    Counting per (tweet, word) first needs no shuffle: the de-duplicated
+    tweets are already partitioned by tweet id.  The second aggregate then
+    sums and counts per word, with no row expansion for the distinct count.
+    """
     w = tweet_words(lines)
-    return w.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"), F.countDistinct("tweet_id").alias("tweets"))
+    per = w.groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    return per.groupBy("word").agg(F.sum("n").cast("bigint").alias("cnt"), F.count(F.lit(1)).alias("tweets"))
 
 
 def lowercase_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
