@@ -108,3 +108,13 @@ def test_sequence_round_trip_is_lossless(spark, tmp_path_factory, rows):
     write_sequence_file(df, out)
     assert {r.key: r.value for r in read_sequence_file(spark, out).collect()} == rows
     assert {r.key: r.value for r in read_sequence_records(spark, out).collect()} == rows
+
+
+def test_input_guard_with_spaces_in_path(spark, scratch):
+    folder = f"{scratch}/in put"
+    os.makedirs(folder)
+    with open(f"{folder}/a.txt", "w") as fh:
+        fh.write("keep me\n")
+    df = read_lines(spark, folder).select(F.col("value").alias("key"), F.lit(1).alias("value"))
+    with pytest.raises(OverwritesInputError):
+        write_key_value_text(df, folder, mode="overwrite")

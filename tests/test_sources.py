@@ -97,3 +97,11 @@ def test_overwriting_record_input_is_refused(spark, scratch):
     with pytest.raises(OverwritesInputError):
         write_sequence_file(df, f"{scratch}/rec", mode="overwrite")
     assert [tuple(r) for r in read_sequence_file(spark, f"{scratch}/rec").collect()] == rows
+
+
+def test_tree_paths_with_spaces_and_plus(spark, scratch):
+    root = f"{scratch}/a b+é"
+    for rel in ["sub/x y.txt", "_k=v/w.txt", ".dot/q.txt", "p+q.txt"]:
+        _write(f"{root}/{rel}", (rel + "\n").encode())
+    files = sorted(r.rel_path for r in list_tree(spark, root).collect())
+    assert files == ["p+q.txt", "sub/x y.txt"]
