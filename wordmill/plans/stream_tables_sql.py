@@ -44,6 +44,11 @@ SELECT line_id, file_path,
 FROM kinds WHERE kind IN ('blank', 'malformed', 'other_json')
 """
 
+QUARANTINE_GOOD_LINES_SQL = LINE_KINDS_SQL + """
+SELECT line_id, file_path, value
+FROM kinds WHERE kind NOT IN ('blank', 'malformed', 'other_json')
+"""
+
 DEDUPE_TWEETS_SQL = DISTINCT_TWEETS_SQL + """
 SELECT t.tweet_id, t.user_id, t.created_at, t.text, json_extract_string(t.j, '$.lang') AS lang, t.line_id, c.copies
 FROM tweets t JOIN (SELECT tweet_id, count(*) AS copies FROM ranked GROUP BY tweet_id) c ON c.tweet_id = t.tweet_id
@@ -65,6 +70,15 @@ SELECT tweet_id, user_id FROM tweets t
 WHERE NOT EXISTS (SELECT 1 FROM (SELECT unnest(t.hashtags) AS tag) h JOIN blocked b ON b.tag = h.tag)
 """
 
+BLOCKED_TAG_DROPS_SQL = DISTINCT_TWEETS_SQL + """
+, blocked AS (
+  SELECT DISTINCT lower(regexp_replace(trim(word), '^#', '')) AS tag FROM side_words WHERE list_name = 'blocked_tags'
+), tweet_tags AS (
+  SELECT tweet_id, user_id, unnest(hashtags) AS tag FROM tweets
+)
+SELECT DISTINCT tt.tweet_id, tt.user_id, tt.tag FROM tweet_tags tt JOIN blocked b ON b.tag = tt.tag
+"""
+
 USER_PROFILE_LATEST_SQL = DISTINCT_TWEETS_SQL + """
 SELECT user_id, screen_name, followers_count, lang, as_of FROM (
   SELECT user_id, json_extract_string(j, '$.user.screen_name') AS screen_name,
