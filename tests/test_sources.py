@@ -1,6 +1,7 @@
 """Line files, trees, offsets and key/value record files."""
 
 import gzip
+import random
 import os
 
 import pytest
@@ -105,3 +106,45 @@ def test_tree_paths_with_spaces_and_plus(spark, scratch):
         _write(f"{root}/{rel}", (rel + "\n").encode())
     files = sorted(r.rel_path for r in list_tree(spark, root).collect())
     assert files == ["p+q.txt", "sub/x y.txt"]
+
+
+def _offsets_of(data: bytes):
+    """Plain-Python truth: (offset, text) of each LF-ended line, mark dropped.
+
+    A file that holds nothing but the mark has no lines, like an empty file.
+    """
+    if data in (b"", "\ufeff".encode()):
+        return []
+    out, pos = [], 0
+    for i, raw in enumerate(data.split(b"\n")):
+        if pos == len(data) and i > 0:
+            break
+        text = raw.decode()
+        out.append((pos, text[1:] if i == 0 and text.startswith("﻿") else text))
+        pos += len(raw) + 1
+    return out
+
+
+def test_offsets_of_files_read_in_many_splits(spark, scratch):
+    rng = random.Random(7)
+    # Made-up text: lines from empty to several splits long, with tabs, CRs
+    # and non-ASCII letters; one file starts with a byte-order mark and one
+    # has no final LF.
+    def text(n):
+        return "\n".join("".join(rng.choice("ab é\t\r") for _ in range(rng.choice([0, 5, 80, 3000])))
+                         for _ in range(n))
+    files = {"m.txt": ("﻿" + text(300) + "\n").encode(), "n.txt": text(200).encode(),
+             "e.txt": b"", "one.txt": "﻿".encode(), "one.txt.gz": gzip.compress("﻿".encode()), "z.txt.gz": gzip.compress(("﻿" + text(40) + "\n").encode())}
+    for name, data in files.items():
+        _write(f"{scratch}/s/{name}", data)
+    expected = sorted((name, off, v) for name, data in files.items()
+                      for off, v in _offsets_of(gzip.decompress(data) if name.endswith(".gz") else data))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        df = read_lines_with_offsets(spark, f"{scratch}/s")
+        got = sorted((os.path.basename(r.file_path), r.line_offset, r.value) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r for r in got if r not in expected] == []
+    assert got == expected
