@@ -1,8 +1,12 @@
 """Plan shape: JVM-only operators, pruned scans and map-side aggregation."""
 
+import gzip
+import os
+
 from wordmill.functions.json_text import json_text
 from wordmill.operators.aggregate import sum_by_key, word_count
 from wordmill.plans.tweet_reports import count_hashtags
+from wordmill.sources.text import read_lines_with_offsets
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -58,3 +62,16 @@ def test_dedupe_limits_copies_before_the_shuffle(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.001/tweet_lines.parquet")
     plan = _plan(tweets(lines))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_line_offsets_shuffle_no_lines(spark, scratch):
+    os.makedirs(f"{scratch}/t")
+    with open(f"{scratch}/t/a.txt", "wb") as f:
+        f.write(b"one\ntwo\n")
+    with open(f"{scratch}/t/b.txt.gz", "wb") as f:
+        f.write(gzip.compress(b"three\n"))
+    plan = _plan(read_lines_with_offsets(spark, f"{scratch}/t"))
+    # Only the small per-split table is broadcast; lines never cross tasks.
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
+    assert "SortMergeJoin" not in plan
