@@ -49,35 +49,38 @@ def root_pointers(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
                         F.when(ok, F.col("depth")).cast("int").alias("depth"))
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``id, component`` with component = the least id of its connected component.
 
-    ``edges`` has ``src, dst`` (treated as undirected).  Labels start as the
-    node's own id; each round a node takes the least label among itself and
-    its neighbours, until no label changes.  A hot node's many edges are
-    split by adaptive skew handling in the join and pre-aggregated before the
-    shuffle of the minimum.
+    ``edges`` has ``src, dst`` (treated as undirected).  Each pass rewires the
+    graph twice: every node hands its larger neighbours, then its smaller ones,
+    to the least node it knows.  The graph shrinks to stars around the least ids
+    in about log(n) passes, whatever its diameter, and the passes run until
+    nothing changes.  Minima are aggregated before their shuffle, and adaptive
+    execution splits the joins of a node with very many neighbours.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct()
-    und = _checkpoint(und)
-    ids = und.select(F.col("src").alias("id"))
-    if vertices is not None:
-        ids = ids.unionByName(vertices.select("id"))
-    labels = _checkpoint(ids.distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        offers = und.join(labels.select(F.col("id").alias("src"), "label"), "src") \
-                    .select(F.col("dst").alias("id"), "label")
-        best = offers.groupBy("id").agg(F.min("label").alias("offer"))
-        nxt = labels.join(best, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("_changed"))
-        nxt = _checkpoint(nxt)
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.drop("_changed")
-        if not changed:
+    ends = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    stars = _checkpoint(ends.distinct())
+    mark = None
+    while True:
+        seen = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if seen == mark:
             break
-    return labels.select("id", F.col("label").alias("component"))
+        mark = seen
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.min("dst").alias("to")).select("src", F.least("src", "to").alias("to"))
+        larger = both.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("to").alias("dst")).distinct()
+        least = larger.groupBy("src").agg(F.min("dst").alias("to"))
+        smaller = larger.join(least, "src").where("dst <> to").select(F.col("dst").alias("src"), F.col("to").alias("dst"))
+        stars = _checkpoint(smaller.unionByName(least.withColumnRenamed("to", "dst")).distinct())
+    found = stars.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    found = found.unionByName(stars.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct())
+    alone = edges.select(F.col("src").alias("id")).where(edges["src"] == edges["dst"])
+    if vertices is not None:
+        alone = alone.unionByName(vertices.select("id"))
+    alone = alone.distinct().join(found, "id", "left_anti").select("id", F.col("id").alias("component"))
+    return found.unionByName(alone)
 
 
 def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol: float = 1e-9,
