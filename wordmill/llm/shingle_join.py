@@ -31,8 +31,10 @@ from .tokens import blocks, large_texts, mix, shingle_hashes, word_hashes
 FREQUENT = 65_536
 #: Bits of the broadcast bitmap of sets that have candidates, by hash.
 BITMAP_BITS = 1 << 23
+#: Least share of linked pairs for which another round of pivots is worth its run.
+PIVOT_YIELD = 0.1
 #: Parts of the shingle space whose counts the suffix filter compares.
-PARTS = 8
+PARTS = 256
 
 
 def _sets(texts, width: int):
@@ -55,14 +57,26 @@ def _keys(tokens, sizes, seed: int) -> np.ndarray:
     return np.where(sizes > 0, mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)), 0).view(np.int64)
 
 
+def _first_seen(keys, seen: set[int]) -> np.ndarray:
+    """Which keys the task had not seen before; they are added to ``seen``."""
+    fresh = np.zeros(len(keys), bool)
+    for i, key in enumerate(keys.tolist()):
+        if key not in seen:
+            seen.add(key)
+            fresh[i] = True
+    return fresh
+
+
 def _profile(width: int, seed: int):
     """Per text its id, set size and two set keys; per task the shingles of three or more texts."""
     def run(batches):
+        seen: set[int] = set()
         for batch in batches:
             texts = large_texts(batch.column(1))
             for first, last in blocks(texts):
-                tokens, _, sizes = _sets(texts.slice(first, last - first), width)
-                common, counts = np.unique(tokens, return_counts=True)
+                tokens, owner, sizes = _sets(texts.slice(first, last - first), width)
+                fresh = _first_seen(_keys(tokens, sizes, seed), seen)
+                common, counts = np.unique(tokens[fresh[owner]], return_counts=True)
                 common, counts = common[counts > 2], counts[counts > 2]
                 ids = batch.column(0).slice(first, last - first)
                 yield pa.RecordBatch.from_arrays([
@@ -85,11 +99,7 @@ def _prefixes(width: int, percent: int, seed: int, frequent):
             for first, last in blocks(texts):
                 tokens, owner, sizes = _sets(texts.slice(first, last - first), width)
                 keys = _keys(tokens, sizes, seed)
-                fresh = np.zeros(len(keys), bool)
-                for i, key in enumerate(keys.tolist()):
-                    if key not in seen:
-                        seen.add(key)
-                        fresh[i] = True
+                fresh = _first_seen(keys, seen)
                 keep = fresh[owner]
                 tokens, owner = tokens[keep], owner[keep]
                 sizes = np.where(fresh, sizes, 0)
@@ -125,16 +135,12 @@ def _whole_sets(width: int, seed: int, bitmap):
                 tokens, _, sizes = _sets(texts.slice(first, last - first), width)
                 keys = _keys(tokens, sizes, seed)
                 ends = np.cumsum(sizes)
-                rows = []
-                for i in np.flatnonzero(wanted[_slot(keys)]).tolist():
-                    if int(keys[i]) not in seen:
-                        seen.add(int(keys[i]))
-                        rows.append(i)
+                rows = np.flatnonzero(_first_seen(keys, seen) & wanted[_slot(keys)]).tolist()
                 values = [tokens[ends[i] - sizes[i]:ends[i]] for i in rows]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(keys[rows]),
-                    pa.array([np.bincount((v >> np.uint64(61)).astype(int), minlength=PARTS) for v in values],
-                             pa.list_(pa.int32())),
+                    pa.array([np.bincount((v % np.uint64(PARTS)).astype(int), minlength=PARTS).astype(np.int16) for v in values],
+                             pa.list_(pa.int16())),
                     pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64())),
                 ], ["key", "parts", "tokens"])
     return run
@@ -154,27 +160,35 @@ def _bitmap(spark: SparkSession, keys: DataFrame):
     return spark.sparkContext.broadcast(np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool))
 
 
-def _possible(n, m, at_n, at_m, percent: int):
-    """Length and positional filters of a pair that meets at the given prefix places.
+def _possible(percent: int):
+    """Length and positional filters of a pair that meets at a prefix shingle.
 
-    The places are those of any common shingle: shingles before it in the
-    shorter remaining part can still be common, so they count as such.
+    ``first`` is the place of a set's first shingle that meets any other set.
+    What precedes it is common to no pair, so it bounds what a pair can share.
     """
+    n, m = F.col("n"), F.col("n_2")
     least = F.ceil((n + m) * percent / F.lit(100 + percent))
-    most = F.least(at_n, at_m) + 1 + F.least(n - at_n - 1, m - at_m - 1)
+    most = F.least(n - F.col("first"), m - F.col("first_2"))
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (most >= least)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) with ``linked``: whether their whole sets are similar enough."""
-    a = sets.select(F.col("key").alias("a"), F.col("parts").alias("parts_a"), F.col("tokens").alias("tokens_a"))
-    b = sets.select(F.col("key").alias("b"), F.col("parts").alias("parts_b"), F.col("tokens").alias("tokens_b"))
-    both = pairs.join(a, "a").join(b, "b")
-    total = F.size("tokens_a") + F.size("tokens_b")
-    most = F.expr(f"aggregate(sequence(0, {PARTS - 1}), 0, (s, i) -> s + least(parts_a[i], parts_b[i]))")
+    enough = lambda common, total: (100 + percent) * common >= percent * total
+
+    def with_both(pairs, column):
+        for side in "ab":
+            pairs = pairs.join(sets.select(F.col("key").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+        return pairs
+
+    least = F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y).cast("int"))
+    total = lambda parts: F.aggregate(parts, F.lit(0), lambda s, x: s + x)
+    near = stored(with_both(pairs, "parts").select("a", "b", enough(
+        total(least), total("parts_a") + total("parts_b")).alias("near")), "join-near")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    enough = lambda x: (100 + percent) * x >= percent * total
-    return both.select("a", "b", (enough(most) & enough(common)).alias("linked"))
+    whole = with_both(near.where("near").select("a", "b"), "tokens")
+    return whole.select("a", "b", enough(common, F.size("tokens_a") + F.size("tokens_b")).alias("linked")).unionByName(
+        near.where("not near").select("a", "b", F.lit(False).alias("linked")))
 
 
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -225,18 +239,23 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
     prefixes = docs.select("text").mapInArrow(
         _prefixes(width, percent, seed, frequent), "token long, key long, n int, position int, part int") \
         .repartition("token", "part")
-    shared = prefixes.groupBy("token", "part").agg(F.min("key").alias("low"), F.max("key").alias("high")) \
-        .where("low <> high or part > 0").select("token", "part")
-    meetings = stored(prefixes.join(shared, ["token", "part"]).groupBy("token", "part", "key").agg(
-        F.min("n").alias("n"), F.min("position").alias("position")).drop("part"), "join-meetings")
+    shared = prefixes.withColumns({
+        "low": F.expr("min(key) over (partition by token, part)"),
+        "high": F.expr("max(key) over (partition by token, part)")}).where("low <> high or part > 0")
+    shared = stored(shared.groupBy("token", "part", "key").agg(
+        F.min("n").alias("n"), F.min("position").alias("position")).drop("part"), "join-shared")
+    met = shared.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
+    met = shared.join(met.select("token"), "token")
+    first = met.groupBy("key").agg(F.min("position").alias("first"))
+    meetings = stored(met.join(first, "key"), "join-meetings")
     candidates = meetings.select("key").distinct()
     bitmap = _bitmap(spark, candidates)
     sets = docs.select("text").mapInArrow(_whole_sets(width, seed, bitmap),
-                                          "key long, parts array<int>, tokens array<long>")
+                                          "key long, parts array<short>, tokens array<long>")
     sets = stored(sets.join(candidates, "key", "left_semi").dropDuplicates(["key"]), "join-sets")
 
     components = stored(candidates.withColumn("component", F.col("key")), "join-components")
-    tested, before = None, None
+    tested, last = None, False
     while True:
         rows = meetings.join(components, "key")
         apart = rows.groupBy("token", "component").agg(F.count(F.lit(1)).alias("c")).groupBy("token").agg(
@@ -246,22 +265,21 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
         if not left[0]:
             break
         rows = rows.join(apart.select("token"), "token")
-        # Pivots pay while they leave much less to compare than there was.
-        last = left[0] <= 2 * left[1] or before is not None and left[0] > 0.7 * before
-        before = left[0]
+        last = last or left[0] <= left[1]
         if last:
             kinds = rows.select("token", "component").distinct()
             pairs = kinds.join(kinds.select("token", F.col("component").alias("component_2")), "token") \
                 .where("component < component_2").join(rows, ["token", "component"])
-            pivots = rows.select("token", *[F.col(c).alias(f"{c}_2") for c in ("component", "key", "n", "position")])
+            pivots = rows.select("token", *[F.col(c).alias(f"{c}_2") for c in ("component", "key", "n", "first")])
             pairs = pairs.join(pivots, ["token", "component_2"])
         else:
+            # The set with the fewest shingles of its own is the most central one.
+            order = (F.col("first") if tested is None else F.xxhash64("key", F.lit(left[0]))).alias("order")
             pivots = rows.groupBy("token").agg(F.min(F.struct(
-                F.xxhash64("key", F.lit(left[0])).alias("h"), "component", "key", "n", "position")).alias("p"))
+                order, "component", "key", "n", "first")).alias("p"))
             pairs = rows.join(pivots.select("token", *[F.col(f"p.{c}").alias(f"{c}_2") for c in
-                                                       ("component", "key", "n", "position")]), "token")
-        pairs = pairs.where((F.col("component") != F.col("component_2")) & _possible(
-            F.col("n"), F.col("n_2"), F.col("position"), F.col("position_2"), percent)).select(
+                                                       ("component", "key", "n", "first")]), "token")
+        pairs = pairs.where((F.col("component") != F.col("component_2")) & _possible(percent)).select(
             F.least("key", "key_2").alias("a"), F.greatest("key", "key_2").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -270,6 +288,8 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
         if last:
             break
         components = _merged(components, found.where("linked"))
+        # Pivots pay while a fair share of what they are compared with is linked to them.
+        last = found.agg(F.coalesce(F.avg(F.col("linked").cast("int")), F.lit(0.0))).first()[0] < PIVOT_YIELD
 
     keys = members.groupBy("key").agg(F.min("id").alias("least"))
     if tested is not None:
