@@ -305,6 +305,19 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
         F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The documents without their near copies: of each component the one with the least id stays.
+
+    Of rows with one id a single one stays, and of rows without an id one of
+    each text.
+    """
+    groups = shingle_components(docs)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    return docs.join(copies, "doc_id", "left_anti").withColumn("_unnamed", unnamed) \
+        .dropDuplicates(["doc_id", "_unnamed"]).select(docs.columns)
+
+
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy component of every document: five-word shingles, similarity 0.8 or more."""
     return shingle_components(spark.read.parquet(f"{data_dir}/documents.parquet"))
