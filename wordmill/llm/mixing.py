@@ -85,14 +85,15 @@ def draw(id_col: str = "doc_id", text_col: str = "text") -> F.Column:
     return F.shiftrightunsigned(F.xxhash64(id_col, F.crc32(F.encode(_text(text_col), "utf-8"))), 11) / F.lit(float(1 << 53))
 
 
-def cell_probabilities(docs: DataFrame, most: dict[str, float] = MOST, text_col: str = "text") -> DataFrame:
+def cell_probabilities(counted: DataFrame, most: dict[str, float]) -> DataFrame:
     """``weight`` and ``probability`` of each combination of the raked columns, which get a leading ``_``.
 
+    ``counted`` has these columns and the ``tokens`` of each document.
+
     The combination with the largest weight is kept whole, the others in
     proportion.  A null value is a value of its own.
     """
-    tokens = docs.select(*most, token_count(text_col).alias("tokens"))
-    cells = stored(tokens.groupBy(*most).agg(F.sum("tokens").alias("tokens")), "mix-cells")
+    cells = stored(counted.groupBy(*most).agg(F.sum("tokens").alias("tokens")), "mix-cells")
     cells = rake(cells, {name: flattened_shares(cells, name, share) for name, share in most.items()})
     top = cells.agg(F.max("weight").alias("top"))
     return bounded_broadcast(cells.join(F.broadcast(top)).select(
@@ -115,15 +116,16 @@ def mixing_probabilities(docs: DataFrame, most: dict[str, float] = MOST,
     Null texts count as empty, repeated rows are kept or left out together, and
     other columns are ignored.
     """
-    cells = cell_probabilities(docs, most, text_col)
-    rows = docs.select(F.col(id_col), *most, token_count(text_col).alias("tokens"), draw(id_col, text_col).alias("_draw"))
+    rows = stored(docs.select(F.col(id_col), *most, token_count(text_col).alias("tokens"),
+                              draw(id_col, text_col).alias("_draw")), "mix-rows")
+    cells = cell_probabilities(rows, most)
     return rows.join(cells, _same_cell(rows, cells, most)).select(
         id_col, *most, "tokens", "weight", "probability", (F.col("_draw") < F.col("probability")).alias("kept"))
 
 
 def sample_mix(docs: DataFrame, most: dict[str, float] = MOST) -> DataFrame:
     """The documents that the mix keeps, with all their columns."""
-    cells = cell_probabilities(docs, most)
+    cells = cell_probabilities(docs.select(*most, token_count().alias("tokens")), most)
     kept = docs.join(cells, _same_cell(docs, cells, most)).where(draw() < cells["probability"])
     return kept.select(*[docs[c] for c in docs.columns])
 
