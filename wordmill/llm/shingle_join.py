@@ -29,10 +29,10 @@ from .tokens import blocks, large_texts, mix, shingle_hashes, word_hashes
 #: Most entries of the broadcast list of frequent shingles.  It only decides
 #: the order of shingles, and so the work, never the result.
 FREQUENT = 65_536
-#: Bits of the broadcast bitmap of sets that have candidates, by hash.
+#: Bits of the broadcast bitmap of texts whose sets are compared, by hash.
 BITMAP_BITS = 1 << 23
 #: Least share of linked pairs for which another round of pivots is worth its run.
-PIVOT_YIELD = 0.1
+PIVOT_YIELD = 0.25
 #: Parts of the shingle space whose counts the suffix filter compares.
 PARTS = 256
 
@@ -85,7 +85,8 @@ def _profile(width: int, seed: int):
                     pa.array(np.concatenate([sizes, counts])),
                     pa.array(np.concatenate([_keys(tokens, sizes, seed), common.view(np.int64)])),
                     pa.array(np.concatenate([_keys(tokens, sizes, ~seed & 0xFFFF), np.zeros(len(common), np.int64)])),
-                ], ["is_doc", "id", "n", "key", "check"])
+                    pa.concat_arrays([batch.column(2).slice(first, last - first), pa.nulls(len(common), pa.int64())]),
+                ], ["is_doc", "id", "n", "key", "check", "hash"])
     return run
 
 
@@ -115,27 +116,31 @@ def _prefixes(width: int, percent: int, seed: int, frequent):
                 position = np.arange(len(tokens)) - (np.cumsum(sizes) - sizes)[owner]
                 prefix = sizes - -(-percent * sizes // 100) + 1
                 keep = position < prefix[owner]
+                # Where each prefix ends in the order of all shingles, to 31 bits.
+                last = np.zeros(len(sizes), np.int32)
+                ends = position == prefix[owner] - 1
+                last[owner[ends]] = (place[order][ends] >> np.uint64(33)).astype(np.int32)
                 owner = owner[keep]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(tokens[keep].view(np.int64)), pa.array(keys[owner]),
-                    pa.array(sizes[owner].astype(np.int32)), pa.array(position[keep].astype(np.int32)),
+                    pa.array(sizes[owner].astype(np.int32)), pa.array(last[owner]),
                     pa.array(np.where(hot[keep], 1 + keys[owner] % 64, 0).astype(np.int32)),
-                ], ["token", "key", "n", "position", "part"])
+                ], ["token", "key", "n", "last", "part"])
     return run
 
 
 def _whole_sets(width: int, seed: int, bitmap):
-    """The whole sets whose keys the bitmap may hold, each once a task."""
+    """The whole sets of the texts whose hashes the bitmap may hold, each once a task."""
     def run(batches):
         seen: set[int] = set()
         wanted = bitmap.value
         for batch in batches:
-            texts = large_texts(batch.column(0))
+            texts = large_texts(batch.column(0).filter(pa.array(wanted[_slot(batch.column(1).to_numpy())])))
             for first, last in blocks(texts):
                 tokens, _, sizes = _sets(texts.slice(first, last - first), width)
                 keys = _keys(tokens, sizes, seed)
                 ends = np.cumsum(sizes)
-                rows = np.flatnonzero(_first_seen(keys, seen) & wanted[_slot(keys)]).tolist()
+                rows = np.flatnonzero(_first_seen(keys, seen)).tolist()
                 values = [tokens[ends[i] - sizes[i]:ends[i]] for i in rows]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(keys[rows]),
@@ -146,14 +151,17 @@ def _whole_sets(width: int, seed: int, bitmap):
     return run
 
 
+_SET = "key long, parts array<short>, tokens array<long>"
+
+
 def _slot(keys):
     return (keys.view(np.uint64) >> np.uint64(20)).astype(np.int64) % BITMAP_BITS
 
 
-def _bitmap(spark: SparkSession, keys: DataFrame):
-    """Broadcast bits of the slots of ``keys``: at most BITMAP_BITS / 64 numbers reach the driver."""
-    slot = F.shiftrightunsigned("key", 20) % BITMAP_BITS
-    words = keys.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(
+def _bitmap(spark: SparkSession, hashes: DataFrame):
+    """Broadcast bits of the slots of each ``hash``: at most BITMAP_BITS / 64 numbers reach the driver."""
+    slot = F.shiftrightunsigned("hash", 20) % BITMAP_BITS
+    words = hashes.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toPandas()
     bits = np.zeros(BITMAP_BITS // 64, np.int64)
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
@@ -163,12 +171,14 @@ def _bitmap(spark: SparkSession, keys: DataFrame):
 def _possible(percent: int):
     """Length and positional filters of a pair that meets at a prefix shingle.
 
-    ``first`` is the place of a set's first shingle that meets any other set.
-    What precedes it is common to no pair, so it bounds what a pair can share.
+    ``unmet`` counts the shingles of a set's prefix that are in no other prefix.
+    If a prefix ends before the other one does, in the order of all shingles,
+    then the pair has none of these in common, which bounds what it can share.
     """
     n, m = F.col("n"), F.col("n_2")
     least = F.ceil((n + m) * percent / F.lit(100 + percent))
-    most = F.least(n - F.col("first"), m - F.col("first_2"))
+    a, b = n - F.col("unmet"), m - F.col("unmet_2")
+    most = F.when(F.col("last") < F.col("last_2"), a).when(F.col("last") > F.col("last_2"), b).otherwise(F.greatest(a, b))
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (most >= least)
 
 
@@ -219,11 +229,12 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
     others, but is never a component's id.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("hash"))
     id_type = docs.schema["id"].dataType.simpleString()
     for seed in range(1, 100):
         profile = stored(docs.mapInArrow(
-            _profile(width, seed), f"is_doc boolean, id {id_type}, n long, key long, check long"), "join-profile")
+            _profile(width, seed), f"is_doc boolean, id {id_type}, n long, key long, check long, hash long"), "join-profile")
         members = profile.where("is_doc")
         # Keys must tell all sets apart; a second hash shows if they ever don't.
         if not members.groupBy("key").agg(F.min("check").alias("x"), F.max("check").alias("y")).where("x <> y").take(1):
@@ -237,25 +248,36 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
 
     # A frequent shingle is split over parts of its own, and is surely shared.
     prefixes = docs.select("text").mapInArrow(
-        _prefixes(width, percent, seed, frequent), "token long, key long, n int, position int, part int") \
+        _prefixes(width, percent, seed, frequent), "token long, key long, n int, last int, part int") \
         .repartition("token", "part")
     shared = prefixes.withColumns({
         "low": F.expr("min(key) over (partition by token, part)"),
         "high": F.expr("max(key) over (partition by token, part)")}).where("low <> high or part > 0")
     shared = stored(shared.groupBy("token", "part", "key").agg(
-        F.min("n").alias("n"), F.min("position").alias("position")).drop("part"), "join-shared")
+        F.min("n").alias("n"), F.min("last").alias("last")).drop("part"), "join-shared")
     met = shared.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
     met = shared.join(met.select("token"), "token")
-    first = met.groupBy("key").agg(F.min("position").alias("first"))
-    meetings = stored(met.join(first, "key"), "join-meetings")
+    prefix = F.min(F.col("n") - F.ceil(F.col("n") * percent / F.lit(100)) + 1)
+    unmet = met.groupBy("key").agg((prefix - F.count(F.lit(1))).cast("int").alias("unmet"))
+    meetings = stored(met.join(unmet, "key"), "join-meetings")
     candidates = meetings.select("key").distinct()
-    bitmap = _bitmap(spark, candidates)
-    sets = docs.select("text").mapInArrow(_whole_sets(width, seed, bitmap),
-                                          "key long, parts array<short>, tokens array<long>")
-    sets = stored(sets.join(candidates, "key", "left_semi").dropDuplicates(["key"]), "join-sets")
+
+    def with_sets(sets: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        """The whole sets read so far, and those that ``pairs`` need besides."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        if sets is not None:
+            wanted = wanted.join(sets, "key", "left_anti")
+        wanted = stored(wanted, "join-wanted")
+        if not wanted.take(1):
+            return sets if sets is not None else spark.createDataFrame([], _SET)
+        # One text of each set is enough, and the others need not be split into words again.
+        hashes = members.join(wanted, "key").groupBy("key").agg(F.min("hash").alias("hash"))
+        found = docs.select("text", "hash").mapInArrow(_whole_sets(width, seed, _bitmap(spark, hashes)), _SET)
+        found = stored(found.join(wanted, "key", "left_semi").dropDuplicates(["key"]), "join-sets")
+        return found if sets is None else sets.unionByName(found)
 
     components = stored(candidates.withColumn("component", F.col("key")), "join-components")
-    tested, last = None, False
+    tested, sets, last = None, None, False
     while True:
         rows = meetings.join(components, "key")
         apart = rows.groupBy("token", "component").agg(F.count(F.lit(1)).alias("c")).groupBy("token").agg(
@@ -270,19 +292,21 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
             kinds = rows.select("token", "component").distinct()
             pairs = kinds.join(kinds.select("token", F.col("component").alias("component_2")), "token") \
                 .where("component < component_2").join(rows, ["token", "component"])
-            pivots = rows.select("token", *[F.col(c).alias(f"{c}_2") for c in ("component", "key", "n", "first")])
+            pivots = rows.select("token", *[F.col(c).alias(f"{c}_2") for c in ("component", "key", "n", "unmet", "last")])
             pairs = pairs.join(pivots, ["token", "component_2"])
         else:
             # The set with the fewest shingles of its own is the most central one.
-            order = (F.col("first") if tested is None else F.xxhash64("key", F.lit(left[0]))).alias("order")
+            order = (F.col("unmet") if tested is None else F.xxhash64("key", F.lit(left[0]))).alias("order")
             pivots = rows.groupBy("token").agg(F.min(F.struct(
-                order, "component", "key", "n", "first")).alias("p"))
+                order, "component", "key", "n", "unmet", "last")).alias("p"))
             pairs = rows.join(pivots.select("token", *[F.col(f"p.{c}").alias(f"{c}_2") for c in
-                                                       ("component", "key", "n", "first")]), "token")
+                                                       ("component", "key", "n", "unmet", "last")]), "token")
         pairs = pairs.where((F.col("component") != F.col("component_2")) & _possible(percent)).select(
             F.least("key", "key_2").alias("a"), F.greatest("key", "key_2").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "join-pairs")
+        sets = with_sets(sets, pairs)
         found = stored(_verified(pairs, sets, percent), "join-verified")
         tested = found if tested is None else tested.unionByName(found)
         if last:
