@@ -20,6 +20,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,83 +152,132 @@ def _word_counts(batches):
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def _numbers(words, vocabulary) -> np.ndarray:
-    """Context numbers of words: their place among the frequent ones, or OTHER."""
-    known, number = vocabulary
-    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    return np.where(known[at] == words, number[at], OTHER).astype(np.uint16) if len(known) else np.zeros(len(words), np.uint16)
+#: Columns of a shard's part of a block: the packed n-grams, or what their scores add up to.
+_PACK = ["words", "runs", "before", "earlier", "doc", "learn"]
+_SUMS = ["doc", "score", "rare_doc", "rare_base", "rare_known", "keys", "tokens"]
 
 
-def _ngrams(shards: int, shared):
-    """Each block's n-grams by shard, as packed columns ordered by word and contexts."""
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+
+
+def _unpacked(column, kind) -> list[np.ndarray]:
+    return [np.frombuffer(zstandard.decompress(b), kind) for b in column]
+
+
+def _groups(texts, count: int = 1):
+    """Ranges of ``count`` blocks each, with the words and word counts of their texts."""
+    parts = list(blocks(texts))
+    for i in range(0, len(parts), count):
+        found = [word_hashes(texts.slice(a, b - a)) for a, b in parts[i:i + count]]
+        yield parts[i][0], parts[min(i + count, len(parts)) - 1][1], *(np.concatenate(c) for c in zip(*found))
+
+
+def _ngrams(shards: int, shared, scale: float):
+    """Each group of texts as n-grams by shard, in columns ordered by word and contexts.
+
+    One more row holds the group's keys and what frequent words add to the base
+    scores; it passes the shards by under a negative number.
+    """
     def run(batches):
-        vocabulary = shared.value[:2]
+        known, number, counts = shared.value[:3]
+        group = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts, keys = large_texts(batch.column(0)), batch.column(2).to_numpy()
             learn = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, last in blocks(texts):
-                words, n = word_hashes(texts.slice(first, last - first))
+            for first, last, words, n in _groups(texts):
+                group += 1
                 ends = np.cumsum(n + 1) - 1
                 tokens = np.full(len(words) + len(n), END)
                 tokens[np.delete(np.arange(len(tokens)), ends)] = words
-                number = _numbers(tokens, vocabulary)
+                at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+                frequent = known[at] == tokens
+                context = np.where(frequent, number[at], OTHER).astype(np.uint16)
                 owner = np.repeat(np.arange(len(n), dtype=np.uint32), n + 1)
                 starts = ends - n
-                before = np.concatenate([[START], number[:-1]]).astype(np.uint16)
+                before = np.concatenate([[START], context[:-1]]).astype(np.uint16)
                 before[starts] = START
                 earlier = np.concatenate([[START], before[:-1]]).astype(np.uint16)
                 earlier[starts] = START
-                spread = np.where(number != OTHER, mix(tokens + before), tokens)
+                spread = np.where(frequent, mix(tokens + before), tokens)
                 shard = (mix(spread) % np.uint64(shards)).astype(np.int32)
                 order = np.lexsort((before, tokens, shard))
                 cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-                rows = []
+                kind = np.uint16 if len(n) <= 65_536 else np.uint32
+                bits = _packed(np.packbits(learn[first:last]))
+                logs = np.where(frequent, np.log10((counts[at] + 0.5) / scale), 0.0)
+                sums = lambda values: np.bincount(owner, values, minlength=len(n))
+                rows = [(-1 - group % shards, group, len(n), b"", _packed(sums(frequent).astype(np.uint32)), _packed(sums(logs)),
+                         _packed(keys[first:last]), _packed(n.astype(np.uint32)), b"")]
                 for s in np.flatnonzero(np.diff(cuts)):
                     own = order[cuts[s]:cuts[s + 1]]
                     word, runs = np.unique(tokens[own], return_counts=True)
-                    docs, doc = np.unique(owner[own], return_inverse=True)
-                    doc = doc.astype(np.uint16 if len(docs) <= 65_536 else np.uint32)
-                    rows.append((int(s), word.tobytes(), runs.astype(np.uint32).tobytes(), before[own].tobytes(), earlier[own].tobytes(),
-                                 doc.tobytes(), keys[first:last][docs].tobytes(), learn[first:last][docs].tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], _PACK)
+                    rows.append((int(s), group, len(n), *map(_packed, (
+                        word, runs.astype(np.uint32), before[own], earlier[own], owner[own].astype(kind))), bits))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                    zip(*rows), [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 6])], ["shard", "group", "size", *_PACK])
     return run
 
 
-_PACK = ["shard", "words", "runs", "before", "earlier", "doc", "keys", "learn"]
-
-
 def _score_shard(shared, scale: float):
     """Build a shard's trie from its learning n-grams and add up its part of every text's scores."""
     def run(packs: pd.DataFrame) -> pd.DataFrame:
+        if packs["shard"].iloc[0] < 0:
+            passed = packs.rename(columns={"runs": "rare_known", "before": "rare_base", "earlier": "keys", "doc": "tokens"})
+            return passed.assign(doc=None, score=None, rare_doc=None)[["group", *_SUMS]]
         known, number, counts, prior, total = shared.value
-        read = lambda column, kind: [np.frombuffer(b, kind) for b in packs[column]]
-        words, runs, keys = read("words", np.uint64), read("runs", np.uint32), read("keys", np.int64)
-        docs = [np.frombuffer(b, np.uint16 if len(k) <= 65_536 else np.uint32).astype(np.int64) for b, k in zip(packs["doc"], keys)]
-        shift = np.cumsum([0, *map(len, keys)])
+        words, runs = _unpacked(packs["words"], np.uint64), _unpacked(packs["runs"], np.uint32)
+        sizes = packs["size"].to_numpy()
+        docs = [np.frombuffer(zstandard.decompress(b), np.uint16 if n <= 65_536 else np.uint32) for b, n in zip(packs["doc"], sizes)]
+        shift = np.concatenate([[0], np.cumsum(sizes)])
         doc = np.concatenate([d + s for d, s in zip(docs, shift)])
-        learn = np.concatenate(read("learn", np.bool_))[doc]
+        learn = np.concatenate([np.unpackbits(b, count=n) for b, n in zip(_unpacked(packs["learn"], np.uint8), sizes)])[doc]
         every, inverse = np.unique(np.concatenate(words), return_inverse=True)
         word = np.repeat(inverse, np.concatenate(runs)).astype(np.int64)
-        before, earlier = (np.concatenate(read(c, np.uint16)).astype(np.int64) for c in ("before", "earlier"))
+        before, earlier = (np.concatenate(_unpacked(packs[c], np.uint16)).astype(np.int64) for c in ("before", "earlier"))
         nodes, node = np.unique(word << 32 | before << 16 | earlier, return_inverse=True)
         learnt = np.bincount(node, learn, minlength=len(nodes))
         word, before, earlier = nodes >> 32, nodes >> 16 & 65_535, nodes & 65_535
 
         own = np.bincount(word, learnt, minlength=len(every))
-        at = np.minimum(np.searchsorted(known, every), max(len(known) - 1, 0))
-        frequent = known[at] == every if len(known) else np.zeros(len(every), bool)
+        at = np.minimum(np.searchsorted(known, every), len(known) - 1)
+        frequent = known[at] == every
         own[frequent] = counts[at[frequent]]
         single = np.log10((own + 0.5) / scale)
         seen = learnt > 0
         trie = Trie((word[seen], before[seen], earlier[seen]), learnt[seen], single, prior, total)
         logs = trie.score(word, before, earlier, (frequent & (every != END))[word])
-        sums = lambda values: np.bincount(doc, values, minlength=int(shift[-1]))
-        return pd.DataFrame({"key": np.concatenate(keys), "tokens": sums(None), "known": sums((own > 0)[word][node]).astype(np.int64),
-                             "base": sums(single[word][node]), "score": sums(logs[node])})
+        sums = lambda at, values: np.bincount(doc[at], values, minlength=int(shift[-1]))
+        rare = np.flatnonzero(~frequent[word][node])
+        rare_word = word[node[rare]]
+        held, score = sums(slice(None), None), sums(slice(None), logs[node])
+        rare_held, base, hits = sums(rare, None), sums(rare, single[rare_word]), sums(rare, own[rare_word] > 0)
+        rows = []
+        for group, a, b in zip(packs["group"], shift, shift[1:]):
+            here, odd = np.flatnonzero(held[a:b]), np.flatnonzero(rare_held[a:b])
+            kind = np.uint16 if b - a <= 65_536 else np.uint32
+            rows.append((group, *map(_packed, (here.astype(kind), score[a:b][here].astype(np.float32), odd.astype(kind),
+                                               base[a:b][odd], hits[a:b][odd].astype(np.uint32))), None, None))
+        return pd.DataFrame(rows, columns=["group", *_SUMS])
     return run
 
 
+def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
+    """The scores of one group of texts, from its own row and those of all shards."""
+    own = parts[parts["keys"].notna()].iloc[0]
+    keys, tokens, known, base = (_unpacked([own[c]], kind)[0] for c, kind in (
+        ("keys", np.int64), ("tokens", np.uint32), ("rare_known", np.uint32), ("rare_base", np.float64)))
+    known, base, score = known.astype(np.int64), base.copy(), np.zeros(len(keys))
+    kind = np.uint16 if len(keys) <= 65_536 else np.uint32
+    parts = parts[parts["keys"].isna()]
+    for doc, value, odd, log, hits in zip(*(_unpacked(parts[c], k) for c, k in (
+            ("doc", kind), ("score", np.float32), ("rare_doc", kind), ("rare_base", np.float64), ("rare_known", np.uint32)))):
+        score[doc] += value
+        base[odd] += log
+        known[odd] += hits
+    return pd.DataFrame({"key": keys, "tokens": tokens.astype(np.int64) + 1, "known": known, "base": base, "score": score})
+
+
 def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -258,10 +309,12 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: s
     shared = spark.sparkContext.broadcast(
         (words[order], (np.arange(len(words)) + 1)[order], n[order], PAIR_PRIOR + PAIR_SHARE * total, total))
     shards = max(1, round(tokens * size / max(ended, 1) / SHARD_TOKENS))
-    packed = texts.mapInArrow(_ngrams(shards, shared), "shard int, " + ", ".join(f"{c} binary" for c in _PACK[1:]))
     scale = tokens + 0.5 * (distinct + 1)
+    columns = lambda names: ", ".join(f"{c} binary" for c in names)
+    packed = texts.mapInArrow(_ngrams(shards, shared, scale), f"shard int, group long, size long, {columns(_PACK)}")
     parts = packed.groupBy("shard").applyInPandas(
-        _score_shard(shared, scale), "key long, tokens long, known long, base double, score double")
+        _score_shard(shared, scale), f"group long, {columns(_SUMS)}").groupBy("group").applyInPandas(
+        _add_up, "key long, tokens long, known long, base double, score double")
     sums = parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")])
     # Rows with one key are equal, so each has an equal part of the key's sums.
     copies = members.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
