@@ -17,7 +17,7 @@ from ..operators.side import bounded_broadcast
 from .stored import stored
 
 #: Largest share a value of each column aims at, before shares are scaled to 1.
-MOST = {"source": 0.2, "lang": 0.5, "topic": 0.9}
+MOST = {"source": 0.25, "lang": 0.7, "topic": 0.9}
 #: Largest error of a fitted share.
 TOLERANCE = 1e-6
 #: Rounds of raking between two looks at the error.

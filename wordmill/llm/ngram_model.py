@@ -165,7 +165,7 @@ def _unpacked(column, kind) -> list[np.ndarray]:
     return [np.frombuffer(zstandard.decompress(b), kind) for b in column]
 
 
-def _groups(texts, count: int = 1):
+def _groups(texts, count: int = 2):
     """Ranges of ``count`` blocks each, with the words and word counts of their texts."""
     parts = list(blocks(texts))
     for i in range(0, len(parts), count):

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 #: Largest number of text bytes turned into arrays at once.  Longer batches are
 #: cut between texts; a single longer text is still taken whole.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _RNG = np.random.default_rng(20_240_607)
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
