@@ -1,6 +1,8 @@
 """The command line: required paths, refusal of existing output, exit status."""
 
 import os
+import subprocess
+import sys
 
 import pytest
 
@@ -24,3 +26,14 @@ def test_run_refuse_and_replace(spark, scratch):
     assert main(["word-count", "--input", f"{scratch}/missing", "--output", f"{scratch}/o2"], spark=spark) == 1
     text = "".join(open(os.path.join(out, p)).read() for p in sorted(os.listdir(out)) if p.startswith("part-"))
     assert sorted(text.splitlines()) == ["cat\t1", "the\t2"]
+
+
+def test_starts_as_a_script_and_keeps_its_input(scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w") as fh:
+        fh.write("the cat the\n")
+    script = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "wordmill", "cli.py")
+    run = lambda *args: subprocess.run([sys.executable, script, "word-count", *args], cwd=scratch, capture_output=True).returncode
+    assert run("--input", "in", "--output", "out") == 0
+    assert run("--input", "in", "--output", "in", "--replace") == 1
+    assert os.listdir(f"{scratch}/in") == ["a.txt"]

@@ -13,7 +13,7 @@ def test_root_pointers_chain_and_forest(spark):
 def test_root_pointers_cycle_has_no_root(spark):
     rows = [(1, 2), (2, 1), (3, None)]
     nodes = spark.createDataFrame(rows, "id long, parent long")
-    got = {r.id: r.root for r in root_pointers(nodes, max_rounds=6).collect()}
+    got = {r.id: r.root for r in root_pointers(nodes).collect()}
     assert got == {1: None, 2: None, 3: 3}
 
 
@@ -42,3 +42,14 @@ def test_pagerank_matches_power_iteration(spark):
         rank = new
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[n] - rank[n]) for n in nodes) < 1e-8
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(1, 400).selectExpr("id as src", "id + 1 as dst")
+    assert connected_components(edges).select("component").distinct().collect()[0][0] == 1
+
+
+def test_cycles_have_no_root(spark):
+    nodes = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1), (5, None), (6, 5)], "id long, parent long")
+    got = {r.id: (r.root, r.depth) for r in root_pointers(nodes).collect()}
+    assert got == {1: (None, None), 2: (None, None), 3: (None, None), 4: (None, None), 5: (5, 0), 6: (5, 1)}

@@ -103,3 +103,21 @@ def test_vocabulary_growth_keeps_days_without_words(spark):
     lines = spark.createDataFrame(rows, "line_id long, value string")
     got = [(str(r.day), r.new_words, r.vocabulary) for r in vocabulary_growth(lines).orderBy("day").collect()]
     assert got == [("2026-12-01", 2, 2), ("2026-12-02", 0, 2), ("2026-12-03", 1, 3)]
+
+
+def test_nothing_may_follow_the_value(spark):
+    # Lines are made up for the test.
+    from pyspark.sql import functions as F
+
+    from wordmill.functions.json_text import json_text
+    from wordmill.functions.tweets import classify
+    from wordmill.plans.stream_tables import deleted_ids
+
+    tweet, notice = '{"id": 5, "user": {"id": 9}, "text": "abc"}', '{"delete": {"status": {"id": 7}}}'
+    lines = [tweet, tweet + "] junk", tweet + "," + tweet, notice + "]", notice + "," + notice, '"a"] b', '"a"', "[1], 2", " "]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string")
+    rows = df.select("line_id", classify("value")["kind"].alias("kind"), json_text("value").alias("text")).orderBy("line_id").collect()
+    assert [r.kind for r in rows] == ["tweet", *["malformed"] * 5, "other_json", "malformed", "blank"]
+    assert [r.text for r in rows] == ["abc", *[""] * 8]
+    assert deleted_ids(df).count() == 0
+    assert deleted_ids(df.select(F.lit(notice + " ").alias("value"))).first().tweet_id == 7

@@ -12,6 +12,7 @@ with a non-zero status.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 
@@ -26,8 +27,12 @@ def parse_args(argv):
 
 def main(argv=None, spark=None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
-    from .plans import jobs
-    from .session import build_session
+    # Started as a script, this file is not part of a package yet.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if root not in sys.path:
+        sys.path.insert(0, root)
+    from wordmill.plans import jobs
+    from wordmill.session import build_session
 
     spark = spark or build_session(app_name=f"wordmill-{args.job}")
     run = {"word-count": jobs.run_word_count, "tree-word-count": jobs.run_tree_word_count,

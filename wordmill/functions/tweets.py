@@ -93,11 +93,22 @@ def _schema(fields) -> str:
         chosen = [f"`{k}`: {v}" for k, v in subs.items() if f"{parent}.{k}" in fields]
         if chosen:
             parts.append(f"`{parent}`: struct<{', '.join(chosen)}>")
-    return "array<struct<" + ", ".join(parts) + ">>"
+    return "array<struct<" + ", ".join([*parts, "_end: boolean"]) + ">>"
 
 
 def _wrapped(value: Column) -> Column:
-    return F.concat(F.lit("["), value, F.lit("]"))
+    """A line as the first element of a JSON array that ends in a marker object.
+
+    A bracket inside the line closes the array early, and the marker is then
+    missing; the parser ignores whatever follows the array.
+    """
+    return F.concat(F.lit("["), value, F.lit(',{"_end":true}]'))
+
+
+def single_value(value: Column, fields: str) -> Column:
+    """The struct of ``fields`` of a line that is one strict JSON object and nothing else."""
+    arr = F.from_json(_wrapped(value), f"array<struct<{fields}, _end: boolean>>", STRICT_JSON)
+    return F.when((F.size(arr) == 2) & F.get(arr, 1)["_end"], F.get(arr, 0))
 
 
 def strict_tweets(value, fields=()) -> Column:
@@ -109,7 +120,7 @@ def strict_tweets(value, fields=()) -> Column:
     """
     v = F.col(value) if isinstance(value, str) else value
     arr = F.from_json(_wrapped(v), _schema(set(fields)), STRICT_JSON)
-    return F.filter(F.when(F.size(arr) == 1, arr), lambda t: t["id"].isNotNull() & t["user"]["id"].isNotNull())
+    return F.filter(F.when((F.size(arr) == 2) & F.get(arr, 1)["_end"], arr), lambda t: t["id"].isNotNull() & t["user"]["id"].isNotNull())
 
 
 def _derive(t: Column, name: str) -> Column:
@@ -180,17 +191,16 @@ def classify(value) -> Column:
     where ``tweet_id`` is the tweet's id or the deleted id, else null.
     """
     v = F.col(value) if isinstance(value, str) else value
-    schema = ("array<struct<id: bigint, user: struct<id: bigint>, "
-              "`delete`: struct<status: struct<id: variant>>, `limit`: variant>>")
-    arr = F.from_json(_wrapped(v), schema, STRICT_JSON)
-    o = F.get(arr, 0)
-    is_obj = F.coalesce(F.size(arr) == 1, F.lit(False)) & o.isNotNull()
+    o = single_value(v, "id: bigint, user: struct<id: bigint>, "
+                        "`delete`: struct<status: struct<id: variant>>, `limit`: variant")
+    is_obj = o.isNotNull()
     tweet = is_obj & o["id"].isNotNull() & o["user"]["id"].isNotNull()
     delete = is_obj & o["delete"]["status"]["id"].isNotNull()
     limit = is_obj & o["limit"].isNotNull()
     # Any one strict JSON value: objects already pass above; other roots need
     # a generic parse, run only for lines that are not objects.
-    any_json = F.coalesce(F.size(F.from_json(_wrapped(v), "array<string>", STRICT_JSON)) == 1, F.lit(False))
+    values = F.from_json(_wrapped(v), "array<string>", STRICT_JSON)
+    any_json = F.coalesce((F.size(values) == 2) & (F.get(values, 1) == '{"_end":true}'), F.lit(False))
     blank = v.rlike("^(?U)\\s*$")
     kind = (F.when(tweet, "tweet").when(delete, "delete").when(limit, "limit")
              .when(is_obj | any_json, "other_json").when(blank, "blank").otherwise("malformed"))

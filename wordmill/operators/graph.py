@@ -19,7 +19,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def root_pointers(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def root_pointers(nodes: DataFrame) -> DataFrame:
     """Roots of a forest by pointer jumping: ``id, root, depth``.
 
     ``nodes`` has ``id`` and ``parent`` (null for roots; every non-null parent
@@ -29,9 +29,10 @@ def root_pointers(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     is_root = nodes.select(F.col("id").alias("anc"), F.col("parent").isNull().alias("_real_root"))
     state = nodes.select("id", F.coalesce("parent", "id").alias("anc"),
-                         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth"))
+                         F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth"))
     state = _checkpoint(state)
-    for _ in range(max_rounds):
+    # No chain is longer than the table, so what moves after these rounds is on a cycle.
+    for _ in range(state.count().bit_length() + 1):
         a = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"))
         nxt = state.join(a, "anc", "left").select(
             "id", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"),
@@ -83,8 +84,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     return found.unionByName(alone)
 
 
-def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_rounds: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """``id, rank`` by power iteration; ranks sum to 1.
 
     ``edges`` are distinct ``src, dst`` pairs, ``vertices`` every ``id``.  A
@@ -98,7 +98,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol:
     has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     ranks = _checkpoint(ids.join(has_out, "id", "left")
                         .select("id", F.lit(1.0 / n).alias("rank"), F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    for _ in range(max_rounds):
+    while True:
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         contrib = weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src") \
                           .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))

@@ -147,7 +147,7 @@ def lookup_lists(lines: DataFrame, side_words: DataFrame) -> DataFrame:
 
 
 def side_list_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup_lists(_lines(spark, data_dir), table(spark, data_dir, "side_words", spread=False))
+    return lookup_lists(_lines(spark, data_dir), table(spark, data_dir, "side_words"))
 
 
 def corpus_word_counts(lines: DataFrame) -> DataFrame:

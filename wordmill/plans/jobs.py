@@ -85,7 +85,7 @@ def stop_word_counts(lines: DataFrame, side_words: DataFrame) -> DataFrame:
 
 def stop_word_filtered_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = table(spark, data_dir, "text_lines")
-    side = table(spark, data_dir, "side_words", spread=False)
+    side = table(spark, data_dir, "side_words")
     out = fresh_dir(spark, "word-count-stop")
     write_key_value_text(stop_word_counts(lines, side), out, "word", "cnt")
     return read_counts(spark, out)
@@ -158,7 +158,7 @@ def key_totals_text(spark: SparkSession, records: DataFrame, output_path: str,
 
 def write_key_value_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key totals written as ``key<TAB>total`` lines, returned as the written lines."""
-    records = table(spark, data_dir, "kv_records", spread=False)
+    records = table(spark, data_dir, "kv_records")
     out = fresh_dir(spark, "key-totals")
     key_totals_text(spark, records, out)
     return spark.read.text(out).select(F.col("value").alias("line"))

@@ -57,7 +57,7 @@ def score_tweets(lines: DataFrame, side_words: DataFrame, extra=()) -> DataFrame
 
 
 def tweet_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_tweets(_lines(spark, data_dir), table(spark, data_dir, "side_words", spread=False))
+    return score_tweets(_lines(spark, data_dir), table(spark, data_dir, "side_words"))
 
 
 def sentiment_by_day(lines: DataFrame, side_words: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def sentiment_by_day(lines: DataFrame, side_words: DataFrame) -> DataFrame:
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment_by_day(_lines(spark, data_dir), table(spark, data_dir, "side_words", spread=False))
+    return sentiment_by_day(_lines(spark, data_dir), table(spark, data_dir, "side_words"))
 
 
 # ---------------------------------------------------------------- hand labels
@@ -88,7 +88,7 @@ def consensus(labels: DataFrame) -> DataFrame:
 
 
 def label_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consensus(table(spark, data_dir, "tweet_labels", spread=False))
+    return consensus(table(spark, data_dir, "tweet_labels"))
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
@@ -153,5 +153,5 @@ def classify_tweets(lines: DataFrame, labels: DataFrame, side_words: DataFrame)
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_tweets(_lines(spark, data_dir), table(spark, data_dir, "tweet_labels", spread=False),
-                           table(spark, data_dir, "side_words", spread=False))
+    return classify_tweets(_lines(spark, data_dir), table(spark, data_dir, "tweet_labels"),
+                           table(spark, data_dir, "side_words"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.paths import path_part
+from ..sources.paths import absolute, path_part
 
 MODES = ("errorifexists", "error", "overwrite")
 
@@ -30,7 +30,7 @@ def check_mode(mode: str) -> str:
 
 def refuse_input_overwrite(df: DataFrame, path: str) -> None:
     """Raise when ``path`` contains any input file of ``df`` or equals its folder."""
-    out = path_part(path)
+    out = path_part(absolute(path))
     for f in df.inputFiles():
         p = path_part(f)
         if p == out or p.startswith(out + "/"):

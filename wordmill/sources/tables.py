@@ -4,34 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Scan split counts already looked up, per session and path.  A stale entry
-# only changes how a scan is spread over cores, never a result.
-_SPLITS: dict[tuple[str, str], int] = {}
 
-
-def _scan_splits(spark: SparkSession, df: DataFrame, path: str, fallback: int) -> int:
-    try:
-        key = (spark.sparkContext.applicationId, path)
-        if key not in _SPLITS:
-            _SPLITS[key] = df.rdd.getNumPartitions()
-        return _SPLITS[key]
-    except Exception:
-        return fallback
-
-
-def table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet``.
-
-    A small table stored as one row group scans as a single task, which leaves
-    every other core idle during the expensive per-line parsing.  With
-    ``spread`` such a scan is dealt round-robin over the default parallelism.
-    A large table already scans as many splits, so nothing changes for it and
-    no shuffle is added.
-    """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if _scan_splits(spark, df, path, target) < target:
-            df = df.repartition(target)
-    return df
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``{data_dir}/{name}.parquet`` as it is stored."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
