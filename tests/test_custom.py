@@ -76,3 +76,19 @@ def test_side_file_stop_list(spark, scratch):
 
     out = flat_map(lines, emit, "word string", setup=setup, files=[path])
     assert sorted(r.word for r in out.collect()) == ["cat", "dog"]
+
+
+def test_nulls_in_integer_columns(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "key string, value int")
+    big = 2**53 + 1
+    rows = flat_map(df, lambda rec: [(rec["key"], None), (rec["key"], big)], "key string, n bigint").collect()
+    assert sorted((r.key, r.n or 0) for r in rows) == [("a", 0), ("a", big), ("b", 0), ("b", big)]
+    out = reduce_groups(df, "key", "value", lambda k, vs: [(k, None)], "key string, n int").collect()
+    assert sorted(tuple(r) for r in out) == [("a", None), ("b", None)]
+
+
+def test_reduce_setup_and_cleanup_run_per_group(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "key string, value int")
+    out = reduce_groups(df, "key", "value", lambda k, vs: ((k, v) for v in vs), "key string, n int",
+                        setup=lambda: 100, cleanup=lambda state: [("end", state)]).collect()
+    assert sorted(tuple(r) for r in out) == [("a", 1), ("a", 2), ("b", 3), ("end", 100), ("end", 100)]

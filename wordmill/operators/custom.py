@@ -13,6 +13,7 @@ key group, because Spark hands each group to the function separately.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import Any, Tuple
 
 import pandas as pd
@@ -20,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+#: Rows that a task holds of a user function's output.
+FRAME_ROWS = 10_000
+
 
 def _struct(schema) -> StructType:
     """Parse a DDL schema on the driver; workers only see the StructType."""
@@ -27,13 +31,21 @@ def _struct(schema) -> StructType:
 
 
 def _frame(rows: list, st: StructType) -> pd.DataFrame:
-    pdf = pd.DataFrame(rows, columns=[f.name for f in st.fields])
+    """Rows as a frame; integers keep their type beside nulls."""
+    pdf = pd.DataFrame(rows, columns=[f.name for f in st.fields], dtype=object)
     for f in st.fields:
-        if f.dataType.simpleString() in ("int", "bigint", "smallint", "tinyint") and len(pdf):
-            pdf[f.name] = pdf[f.name].astype("int64")
+        whole = f.dataType.simpleString() in ("int", "bigint", "smallint", "tinyint")
+        pdf[f.name] = pdf[f.name].astype("Int64") if whole else pdf[f.name].infer_objects()
     return pdf
 
 
+def _frames(rows: Iterable[tuple], st: StructType) -> Iterator[pd.DataFrame]:
+    """The rows in frames of bounded length, taken as they are produced."""
+    rows = iter(rows)
+    while part := list(islice(rows, FRAME_ROWS)):
+        yield _frame(part, st)
+
+
 def emit_nothing(*_args, **_kwargs) -> Iterable:
     """A map or reduce step that emits no records (the untouched template)."""
     return ()
@@ -67,19 +79,17 @@ def flat_map(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema,
             state = setup(local) if setup else None
         else:
             state = setup() if setup else None
-        for pdf in batches:
-            out = [row for rec in pdf.to_dict("records") for row in fn(rec)]
-            if out:
-                yield _frame(out, st)
-        tail = list(cleanup(state)) if cleanup else []
-        if tail:
-            yield _frame(tail, st)
+        yield from _frames((row for pdf in batches for rec in pdf.to_dict("records") for row in fn(rec)), st)
+        if cleanup:
+            yield from _frames(cleanup(state), st)
 
     return df.mapInPandas(run, st)
 
 
 def reduce_groups(df: DataFrame, key: str, value: str, fn: Callable[[Any, Iterator], Iterable[tuple]],
-                  schema, combine: Callable[[Any, Iterator], Iterable] | None = None) -> DataFrame:
+                  schema, combine: Callable[[Any, Iterator], Iterable] | None = None,
+                  setup: Callable[[], Any] | None = None,
+                  cleanup: Callable[[Any], Iterable[tuple]] | None = None) -> DataFrame:
     """Apply ``fn(key, values)`` to each key group, emitting zero or more rows.
 
     ``values`` is an iterator fed batch by batch, so a very large group is
@@ -87,6 +97,9 @@ def reduce_groups(df: DataFrame, key: str, value: str, fn: Callable[[Any, Iterat
     given, runs before the shuffle on parts of groups (any number of times)
     and must return values of the same type; it must be associative and
     commutative.  It shrinks a hot key to a few partial values per task.
+
+    ``setup()`` runs before each group and ``cleanup(state)`` after it, with
+    what ``setup`` returned; ``cleanup`` may emit rows of its own.
     """
     st = _struct(schema)
     src = df.select(F.col(key).alias("k"), F.col(value).alias("v"))
@@ -107,8 +120,9 @@ def reduce_groups(df: DataFrame, key: str, value: str, fn: Callable[[Any, Iterat
 
     def run(group_key: Tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         values = (v for pdf in batches for v in pdf["v"].tolist())
-        out = list(fn(group_key[0], values))
-        if out:
-            yield _frame(out, st)
+        state = setup() if setup else None
+        yield from _frames(fn(group_key[0], values), st)
+        if cleanup:
+            yield from _frames(cleanup(state), st)
 
     return src.groupBy("k").applyInPandas(run, st)
