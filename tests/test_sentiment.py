@@ -36,8 +36,7 @@ def test_classifier_beats_always_neutral_on_held_out_labels(spark, data_root):
     d = f"{data_root}/sf0.1"
     lines = spark.read.parquet(f"{d}/tweet_lines.parquet")
     labels = spark.read.parquet(f"{d}/tweet_labels.parquet")
-    side = spark.read.parquet(f"{d}/side_words.parquet")
-    feats = S.lexicon_features(lines, side).cache()
+    feats = S.word_sets(lines).cache()
     lab = S.training_labels(labels).withColumn("r", F.rand(11)).cache()
     model = S.train_classifier(feats, labels.join(lab.where("r >= 0.2").select("tweet_id"), "tweet_id"))
     test = lab.where("r < 0.2")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from wordmill.sinks.sequence import write_sequence_file
-from wordmill.sources.sequence import decode_sequence_file, read_sequence_file, read_sequence_records
+from wordmill.sources.sequence import read_sequence_file, read_sequence_records
 from wordmill.sources.text import list_tree, read_lines, read_lines_with_offsets, read_tree
 
 
@@ -81,12 +81,22 @@ def test_empty_sequence_output(spark, scratch):
     assert read_sequence_file(spark, f"{scratch}/empty").count() == 0
 
 
-def test_decoder_positions(spark, scratch):
-    rows = [(f"k{i:04d}", i) for i in range(500)]
-    write_sequence_file(spark.createDataFrame(rows, "key string, value int").coalesce(1), f"{scratch}/one")
-    part = [p for p in os.listdir(f"{scratch}/one") if p.startswith("part-")][0]
-    with open(f"{scratch}/one/{part}", "rb") as fh:
-        assert list(decode_sequence_file(fh.read())) == rows
+def test_record_numbers_of_files_read_in_many_splits(spark, scratch):
+    rows = [(f"k{i:05d}", i) for i in range(50_000)]
+    write_sequence_file(spark.createDataFrame(rows, "key string, value int").coalesce(1), f"{scratch}/one/a")
+    write_sequence_file(spark.createDataFrame(rows[:7], "key string, value int").coalesce(1), f"{scratch}/one/b")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.input.fileinputformat.split.maxsize", "20000")
+    try:
+        records = read_sequence_records(spark, f"{scratch}/one")
+        got = records.collect()
+        tasks = read_sequence_file(spark, f"{scratch}/one/a").rdd.getNumPartitions()
+    finally:
+        conf.unset("mapreduce.input.fileinputformat.split.maxsize")
+    assert tasks > 4
+    for folder, expected in (("a", rows), ("b", rows[:7])):
+        mine = sorted((r.record_no, r.key, r.value) for r in got if f"/one/{folder}/" in r.source_path)
+        assert mine == [(i, k, v) for i, (k, v) in enumerate(expected)]
 
 
 def test_overwriting_record_input_is_refused(spark, scratch):

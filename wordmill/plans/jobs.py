@@ -22,10 +22,9 @@ from ..session import fresh_dir
 from ..sinks.noop import discard
 from ..sinks.sequence import write_sequence_file
 from ..sinks.text import read_key_value_text, write_key_value_text
-from ..sources.sequence import read_sequence_file, read_sequence_records
+from ..sources.sequence import read_sequence_file
 from ..sources.tables import table
 from ..sources.text import read_lines, read_tree
-from .count_reports import has_hidden_segment
 
 
 def _require(**paths) -> None:
@@ -193,11 +192,6 @@ def merge_record_shards(spark: SparkSession, root: str, output_path: str | None
     return totals
 
 
-def record_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Records of the files below ``root`` with their file and position."""
-    return read_sequence_records(spark, root)
-
-
 def user_word_pairs(lines: DataFrame) -> DataFrame:
     """A user tokenizer as a map function: (line_id, word, 1) for each word, in order."""
     import re
@@ -233,7 +227,3 @@ def user_sum(records: DataFrame, combine: bool = True) -> DataFrame:
 
 def user_reduce_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_sum(table(spark, data_dir, "kv_records"))
-
-
-def hidden_free(records: DataFrame) -> DataFrame:
-    return records.where(~has_hidden_segment("source_path", "_."))

@@ -1,24 +1,25 @@
 """Tweet sentiment: lexicon scores, daily trends, hand-label consensus and a
 trained classifier.
 
-The lexicon is the ``positive`` and ``negative`` side lists with weights.  It
-is small and its size is checked before it is shipped to every task as a map
-literal, so scoring a tweet is a per-row lookup with no join or shuffle.
+The lexicon is the ``positive`` and ``negative`` side lists with weights.  The
+classifier does without it and learns its words' weights from the labels.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.tweets import event_day, tweets
 from ..functions.words import words
-from ..operators.side import MAX_BROADCAST_ROWS
+from ..operators.side import with_side_data
 from ..sources.tables import table
 
+LABELS = ("negative", "neutral", "positive")
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "tweet_lines")
@@ -34,26 +35,12 @@ def lexicon(side_words: DataFrame) -> DataFrame:
     return per_list.select("word", (F.coalesce("pos", F.lit(0.0)) - F.coalesce("neg", F.lit(0.0))).alias("score"))
 
 
-def lexicon_map(side_words: DataFrame, max_entries: int = MAX_BROADCAST_ROWS) -> F.Column:
-    """The lexicon as a map literal; refuses a lexicon beyond ``max_entries``."""
-    rows = lexicon(side_words).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"lexicon exceeds {max_entries} entries")
-    rows.sort(key=lambda r: r.word)
-    keys = F.array(*[F.lit(r.word) for r in rows]).cast("array<string>")
-    vals = F.array(*[F.lit(float(r.score)) for r in rows]).cast("array<double>")
-    return F.map_from_arrays(keys, vals)
-
-
 def score_tweets(lines: DataFrame, side_words: DataFrame, extra=()) -> DataFrame:
     """tweet_id, score = summed word scores over all occurrences, matched = occurrences found."""
-    lex = lexicon_map(side_words)
-    t = tweets(lines, ["text", *extra])
-    ws = words("text", lower=True)
-    hits = F.transform(ws, lambda w: F.try_element_at(lex, w))
-    found = F.filter(hits, lambda s: s.isNotNull())
-    score = F.aggregate(found, F.lit(0.0), lambda acc, s: acc + s)
-    return t.select("tweet_id", *extra, score.alias("score"), F.size(found).cast("int").alias("matched"))
+    found = tweets(lines, ["text", *extra]).select("tweet_id", *extra, F.explode_outer(words("text", lower=True)).alias("word"))
+    # Tweets already lie by id, so only the lexicon moves.
+    return with_side_data(found, lexicon(side_words), "word").groupBy("tweet_id", *extra).agg(
+        F.coalesce(F.sum("score"), F.lit(0.0)).alias("score"), F.count("score").cast("int").alias("matched"))
 
 
 def tweet_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,58 +87,47 @@ def training_labels(labels: DataFrame) -> DataFrame:
     return per.where((F.col("n") == F.col("top")) & (F.col("n_top") == 1)).select("tweet_id", "label")
 
 
-def lexicon_features(lines: DataFrame, side_words: DataFrame) -> DataFrame:
-    """tweet_id and text features: summed positive and negative weights and hit counts.
-
-    Every feature is computed from the tweet's own words, looked up in the
-    side lexicon; nothing about the author or the labels enters.
-    """
-    lex = lexicon_map(side_words)
-    t = tweets(lines, ["text"])
-    hits = F.filter(F.transform(words("text", lower=True), lambda w: F.try_element_at(lex, w)), lambda x: x.isNotNull())
-    pos = F.filter(hits, lambda x: x > 0)
-    neg = F.filter(hits, lambda x: x < 0)
-    return t.select(
-        "tweet_id",
-        F.aggregate(pos, F.lit(0.0), lambda a, x: a + x).alias("pos_weight"),
-        F.aggregate(neg, F.lit(0.0), lambda a, x: a - x).alias("neg_weight"),
-        F.size(pos).cast("double").alias("pos_hits"),
-        F.size(neg).cast("double").alias("neg_hits"))
+def word_sets(lines: DataFrame) -> DataFrame:
+    """tweet_id, words: the distinct lower-cased words of each tweet."""
+    return tweets(lines, ["text"]).select("tweet_id", F.array_distinct(words("text", lower=True)).alias("words"))
 
 
-FEATURES = ["pos_weight", "neg_weight", "pos_hits", "neg_hits"]
+class WordWeights(NamedTuple):
+    """A trained classifier: each label's share of tweets, and what each telling word adds to it."""
 
+    shares: dict[str, float]
+    weights: DataFrame
 
-def sentiment_pipeline(reg_param: float = 0.001) -> Pipeline:
-    """Lexicon features of the text into a multinomial logistic regression."""
-    return Pipeline(stages=[
-        StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep"),
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="y", family="multinomial",
-                           regParam=reg_param, maxIter=200),
-    ])
 
+def train_classifier(word_sets: DataFrame, labels: DataFrame, min_chi2: float = 16.0, prior: float = 3.0) -> WordWeights:
+    """Learn from labelled tweets how far each word speaks for each label.
 
-def train_classifier(features: DataFrame, labels: DataFrame, reg_param: float = 0.001):
-    """Fit the pipeline on the labelled tweets' features; returns the fitted model."""
-    train = features.join(training_labels(labels), "tweet_id")
-    return sentiment_pipeline(reg_param).fit(train)
-
-
-def predict_labels(model, features: DataFrame) -> DataFrame:
-    """tweet_id, label predicted for every tweet."""
-    indexer = model.stages[0]
-    names = IndexToString(inputCol="prediction", outputCol="label_out", labels=indexer.labels)
-    pred = names.transform(model.transform(features.withColumn("label", F.lit(None).cast("string"))))
-    return pred.select("tweet_id", F.col("label_out").alias("label"))
-
-
-def classify_tweets(lines: DataFrame, labels: DataFrame, side_words: DataFrame) -> DataFrame:
-    feats = lexicon_features(lines, side_words)
-    model = train_classifier(feats, labels)
-    return predict_labels(model, feats)
+    A word's weight is the log ratio of a label's share among tweets with the
+    word to its share among all, as if ``prior`` tweets of the usual shares had
+    been seen too.  Words whose labels differ from the usual shares by a
+    chi-square below ``min_chi2`` tell nothing and get no weight.
+    """
+    known = training_labels(labels).where(F.col("label").isin(*LABELS)).join(word_sets, "tweet_id")
+    counts = [F.count_if(F.col("label") == label).alias(label) for label in LABELS]
+    seen = known.agg(*counts).first()
+    shares = {label: (seen[label] + 1) / (sum(seen) + len(LABELS)) for label in LABELS}
+    per_word = known.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"), *counts)
+    chi2 = sum(((F.col(label) - F.col("n") * p) ** 2 / (F.col("n") * p) for label, p in shares.items()), F.lit(0.0))
+    weights = per_word.where(chi2 >= min_chi2).select(
+        "word", *[F.log((F.col(label) + prior * p) / ((F.col("n") + prior) * p)).alias(label) for label, p in shares.items()])
+    return WordWeights(shares, weights)
+
+
+def predict_labels(model: WordWeights, word_sets: DataFrame) -> DataFrame:
+    """tweet_id and the likeliest label of every tweet."""
+    found = with_side_data(word_sets.select("tweet_id", F.explode_outer("words").alias("word")), model.weights, "word")
+    sums = found.groupBy("tweet_id").agg(*[
+        (F.coalesce(F.sum(label), F.lit(0.0)) + math.log(p)).alias(label) for label, p in model.shares.items()])
+    ranked = F.array(*[F.struct(F.col(label).alias("score"), F.lit(label).alias("label")) for label in LABELS])
+    return sums.select("tweet_id", F.array_max(ranked)["label"].alias("label"))
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_tweets(_lines(spark, data_dir), table(spark, data_dir, "tweet_labels"),
-                           table(spark, data_dir, "side_words"))
+    """Label every tweet by what the hand-labelled ones teach about its words."""
+    sets = word_sets(_lines(spark, data_dir))
+    return predict_labels(train_classifier(sets, table(spark, data_dir, "tweet_labels")), sets)

@@ -1,15 +1,16 @@
 """Topics of tweets learnt with latent Dirichlet allocation.
 
-Each distinct tweet is a bag of its lower-cased words.  Very rare and very
-common words are left out of the vocabulary; the model's topics are word
-distributions, and every tweet gets a mixture over them.
+Each distinct tweet is a bag of its lower-cased words, all of which count, but
+the less the more tweets they occur in.  Words are hashed to a fixed number of
+features, so the model's size doesn't grow with the vocabulary.  The topics are
+distributions over the features, and every tweet gets a mixture of topics.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,36 +20,45 @@ from ..functions.words import words
 from ..sources.tables import table
 
 
-def topic_pipeline(k: int = 8, vocab_size: int = 5000, min_df: float = 3.0, max_df: float = 0.3,
-                   max_iter: int = 20, seed: int = 7) -> Pipeline:
+def topic_pipeline(k: int = 8, n_features: int = 1 << 17, max_iter: int = 20, seed: int = 7) -> Pipeline:
+    """Every iteration learns from all tweets."""
     return Pipeline(stages=[
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size, minDF=min_df, maxDF=max_df),
-        LDA(featuresCol="tf", k=k, maxIter=max_iter, seed=seed, optimizer="online",
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=n_features),
+        IDF(inputCol="tf", outputCol="weighted"),
+        LDA(featuresCol="weighted", k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0,
             topicDistributionCol="mixture"),
     ])
 
 
+def _bags(lines: DataFrame) -> DataFrame:
+    # Kept, as each iteration reads them.
+    return tweets(lines, ["text"]).select("tweet_id", words("text", lower=True).alias("words")).persist()
+
+
 def tweet_topic_mixtures(lines: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """tweet_id, topic (the strongest), weight of that topic, mixture over all k topics."""
-    t = tweets(lines, ["text"]).select("tweet_id", words("text", lower=True).alias("words"))
-    model = topic_pipeline(k=k, seed=seed).fit(t)
-    mix = model.transform(t).select("tweet_id", vector_to_array("mixture").alias("mixture"))
+    bags = _bags(lines)
+    mix = topic_pipeline(k=k, seed=seed).fit(bags).transform(bags).select("tweet_id", vector_to_array("mixture").alias("mixture"))
     top = F.array_max("mixture")
     return mix.select("tweet_id", (F.array_position("mixture", top) - 1).cast("int").alias("topic"),
                       top.alias("weight"), "mixture")
 
 
 def topic_terms(lines: DataFrame, k: int = 8, n_terms: int = 10, seed: int = 7) -> DataFrame:
-    """topic, term, weight: the strongest words of each learnt topic."""
-    t = tweets(lines, ["text"]).select("tweet_id", words("text", lower=True).alias("words"))
-    model = topic_pipeline(k=k, seed=seed).fit(t)
-    vocab = model.stages[0].vocabulary
-    desc = model.stages[1].describeTopics(n_terms)
-    spark = lines.sparkSession
-    v = spark.createDataFrame(list(enumerate(vocab)), "term_index int, term string")
-    return desc.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "z")) \
-               .select("topic", F.col("z.termIndices").alias("term_index"), F.col("z.termWeights").alias("weight")) \
-               .join(F.broadcast(v), "term_index").select("topic", "term", "weight")
+    """topic, term, weight: the strongest words of each learnt topic.
+
+    Where words share a feature, the most frequent one stands for it.
+    """
+    bags = _bags(lines)
+    model = topic_pipeline(k=k, seed=seed).fit(bags)
+    strongest = model.stages[2].describeTopics(n_terms).select(
+        "topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("feature", "weight"))
+    counts = bags.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    hashed = model.stages[0].transform(counts.withColumn("words", F.array("term")))
+    terms = hashed.select("term", "n", F.unwrap_udt("tf")["indices"][0].alias("feature"))
+    # k * n_terms rows are small enough for every task.
+    return terms.join(F.broadcast(strongest), "feature").groupBy("topic", "feature", "weight") \
+        .agg(F.max_by("term", F.struct("n", "term")).alias("term")).select("topic", "term", "weight")
 
 
 def tweet_topics(spark: SparkSession, data_dir: str) -> DataFrame:

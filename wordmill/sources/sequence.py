@@ -1,23 +1,11 @@
-"""Binary key/value record files (Hadoop SequenceFiles).
-
-:func:`read_sequence_file` uses Spark's own SequenceFile input, which splits
-large files over tasks; it yields the records without their provenance.
-:func:`read_sequence_records` also reports each record's file and 0-based
-position in it, which the Hadoop input format does not expose: it takes each
-file as one binary record and decodes it in an Arrow-batched Python task.
-Only uncompressed files with ``Text`` keys and ``IntWritable``, ``LongWritable``
-or ``Text`` values are decoded there.
-"""
+"""Binary key/value record files (Hadoop SequenceFiles), read by Spark's own input format."""
 
 from __future__ import annotations
 
-import struct
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .paths import hidden_below_root
+from ..operators.side import bounded_broadcast
 
 TEXT = "org.apache.hadoop.io.Text"
 INT = "org.apache.hadoop.io.IntWritable"
@@ -49,89 +37,19 @@ def read_sequence_file(spark: SparkSession, path: str, key_class: str = TEXT, va
     return records.unionByName(marker)
 
 
-def _read_vint(buf: bytes, pos: int) -> tuple[int, int]:
-    """Hadoop's zero-compressed variable-length integer."""
-    first = struct.unpack_from(">b", buf, pos)[0]
-    if first >= -112:
-        return first, pos + 1
-    negative = first < -120
-    size = (-119 - first) if negative else (-111 - first)
-    value = 0
-    for i in range(1, size):
-        value = (value << 8) | buf[pos + i]
-    return (~value if negative else value), pos + size
-
-
-def _read_text(buf: bytes, pos: int) -> tuple[str, int]:
-    n, pos = _read_vint(buf, pos)
-    return buf[pos:pos + n].decode("utf-8"), pos + n
-
-
-def decode_sequence_file(data: bytes):
-    """Yield ``(key, value)`` of an uncompressed SequenceFile's bytes, in file order."""
-    if data[:3] != b"SEQ":
-        raise ValueError("not a SequenceFile")
-    version = data[3]
-    pos = 4
-    key_class, pos = _read_text(data, pos)
-    value_class, pos = _read_text(data, pos)
-    compressed = data[pos] != 0
-    block = data[pos + 1] != 0
-    pos += 2
-    if compressed or block:
-        raise ValueError("compressed SequenceFiles are not supported by this decoder")
-    if version >= 6:
-        (n_meta,) = struct.unpack_from(">i", data, pos)
-        pos += 4
-        for _ in range(2 * n_meta):
-            _, pos = _read_text(data, pos)
-    pos += 16  # sync marker
-    if key_class != TEXT:
-        raise ValueError(f"unsupported key class {key_class}")
-    while pos < len(data):
-        (rec_len,) = struct.unpack_from(">i", data, pos)
-        pos += 4
-        if rec_len == -1:  # sync escape, followed by the marker
-            pos += 16
-            continue
-        (key_len,) = struct.unpack_from(">i", data, pos)
-        pos += 4
-        key, _ = _read_text(data, pos)
-        vpos = pos + key_len
-        if value_class == INT:
-            value = struct.unpack_from(">i", data, vpos)[0]
-        elif value_class == LONG:
-            value = struct.unpack_from(">q", data, vpos)[0]
-        elif value_class == TEXT:
-            value, _ = _read_text(data, vpos)
-        else:
-            raise ValueError(f"unsupported value class {value_class}")
-        pos += rec_len
-        yield key, value
-
-
-def _decode_batches(batches):
-    for pdf in batches:
-        paths, nos, keys, values = [], [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            for i, (k, v) in enumerate(decode_sequence_file(bytes(content))):
-                paths.append(path)
-                nos.append(i)
-                keys.append(k)
-                values.append(v)
-        if paths:
-            yield pd.DataFrame({"source_path": pd.Series(paths, dtype=object),
-                                "record_no": pd.Series(nos, dtype="int64"),
-                                "key": pd.Series(keys, dtype=object),
-                                "value": pd.Series(values, dtype="int32")})
-
-
 def read_sequence_records(spark: SparkSession, root: str) -> DataFrame:
     """``source_path, record_no, key, value`` of every record file below ``root``.
 
     Files with a path segment below ``root`` starting with ``_`` or ``.`` are
-    skipped; each file is read once.  Values are 32-bit integers.
+    skipped.  Each task numbers the records of its file split; a first pass
+    counts the records of the splits before it.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    files = files.where(~hidden_below_root(F.col("path"), root)).select("path", "content")
-    return files.mapInPandas(_decode_batches, "source_path string, record_no bigint, key string, value int")
+    # A task reads one split, and the lower 33 bits of this id number its rows.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    records = read_sequence_file(spark, root, recursive=True).select(
+        F.input_file_name().alias("source_path"), F.input_file_block_start().alias("split"), row.alias("row"), "key", "value")
+    sizes = records.groupBy("source_path", "split").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("source_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("source_path", "split", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    return records.join(bounded_broadcast(starts), ["source_path", "split"]).select(
+        "source_path", (F.col("start") + F.col("row")).alias("record_no"), "key", "value")
