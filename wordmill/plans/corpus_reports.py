@@ -106,12 +106,18 @@ def word_count_by_lang_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_document_frequency(lines: DataFrame) -> DataFrame:
-    """word (lower-cased), files and lines containing it, occurrences."""
-    per_line = lines.select("file_path", "line_id", F.explode(words("value", lower=True)).alias("word"))
-    per_line = per_line.groupBy("word", "file_path", "line_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_line.groupBy("word").agg(
-        F.countDistinct("file_path").alias("files"), F.count(F.lit(1)).alias("lines"),
-        F.sum("n").cast("bigint").alias("cnt"))
+    """word (lower-cased), files and lines containing it, occurrences.
+
+    Each line's words are sorted where the line is read, so a word's first
+    occurrence in it shows there and only counts per word and file are shuffled.
+    """
+    found = lines.select("file_path", F.array_sort(words("value", lower=True)).alias("word"))
+    before = F.concat(F.array(F.lit(None).cast("string")), "word")
+    pairs = found.select("file_path", F.inline(F.arrays_zip("word", before.alias("before")))).where("word is not null")
+    per_file = pairs.groupBy("word", "file_path").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("word").eqNullSafe(F.col("before"))).alias("lines"))
+    return per_file.groupBy("word").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"), F.sum("n").alias("cnt"))
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
