@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -30,14 +31,14 @@ def root_pointers(nodes: DataFrame) -> DataFrame:
     is_root = nodes.select(F.col("id").alias("anc"), F.col("parent").isNull().alias("_real_root"))
     state = nodes.select("id", F.coalesce("parent", "id").alias("anc"),
                          F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth"))
-    state = _checkpoint(state)
+    state = cut_lineage(state)
     # No chain is longer than the table, so what moves after these rounds is on a cycle.
     for _ in range(state.count().bit_length() + 1):
         a = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"))
         nxt = state.join(a, "anc", "left").select(
             "id", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"),
             (F.col("anc2") != F.col("anc")).alias("_moved"))
-        nxt = _checkpoint(nxt)
+        nxt = cut_lineage(nxt)
         moved = nxt.where("_moved").limit(1).count()
         state = nxt.drop("_moved")
         if not moved:
@@ -62,7 +63,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     """
     ends = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    stars = _checkpoint(ends.distinct())
+    stars = cut_lineage(ends.distinct())
     mark = None
     while True:
         seen = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
@@ -74,7 +75,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
         larger = both.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("to").alias("dst")).distinct()
         least = larger.groupBy("src").agg(F.min("dst").alias("to"))
         smaller = larger.join(least, "src").where("dst <> to").select(F.col("dst").alias("src"), F.col("to").alias("dst"))
-        stars = _checkpoint(smaller.unionByName(least.withColumnRenamed("to", "dst")).distinct())
+        stars = cut_lineage(smaller.unionByName(least.withColumnRenamed("to", "dst")).distinct())
     found = stars.select(F.col("src").alias("id"), F.col("dst").alias("component"))
     found = found.unionByName(stars.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct())
     alone = edges.select(F.col("src").alias("id")).where(edges["src"] == edges["dst"])
@@ -91,12 +92,12 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol:
     node without out-edges spreads its rank evenly over all nodes.  Iteration
     stops when no rank changes by more than ``tol``.
     """
-    ids = _checkpoint(vertices.select("id").distinct())
+    ids = cut_lineage(vertices.select("id").distinct())
     n = ids.count()
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = _checkpoint(edges.join(out, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w")))
+    weighted = cut_lineage(edges.join(out, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w")))
     has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = _checkpoint(ids.join(has_out, "id", "left")
+    ranks = cut_lineage(ids.join(has_out, "id", "left")
                         .select("id", F.lit(1.0 / n).alias("rank"), F.coalesce("has_out", F.lit(False)).alias("has_out")))
     while True:
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
@@ -106,7 +107,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol:
         nxt = ranks.join(contrib, "id", "left").select(
             "id", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"), "has_out",
             F.abs(F.lit(base) + damping * F.coalesce("c", F.lit(0.0)) - F.col("rank")).alias("_delta"))
-        nxt = _checkpoint(nxt)
+        nxt = cut_lineage(nxt)
         delta = nxt.agg(F.max("_delta")).first()[0]
         ranks = nxt.drop("_delta")
         if delta is None or delta <= tol:

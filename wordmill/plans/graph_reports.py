@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.tweets import tweets
-from ..operators.graph import connected_components, pagerank, root_pointers
+from ..operators.graph import connected_components, cut_lineage, pagerank, root_pointers
 from ..sources.tables import table
 from .tweet_reports import mention_rows
 
@@ -17,7 +17,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_roots(lines: DataFrame) -> DataFrame:
     """tweet_id, root_id, depth, root_missing (plus user_id for conversation sizes)."""
-    t = tweets(lines, ["in_reply_to_status_id"]).select("tweet_id", "user_id", "in_reply_to_status_id")
+    t = cut_lineage(tweets(lines, ["in_reply_to_status_id"]).select("tweet_id", "user_id", "in_reply_to_status_id"))
     ids = t.select(F.col("tweet_id").alias("in_reply_to_status_id"), F.lit(True).alias("_in"))
     t = t.join(ids, "in_reply_to_status_id", "left")
     nodes = t.select(F.col("tweet_id").alias("id"),
@@ -47,7 +47,7 @@ def conversation_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_graph_components(lines: DataFrame) -> DataFrame:
-    t = tweets(lines, ["mention_ids", "in_reply_to_user_id"])
+    t = cut_lineage(tweets(lines, ["mention_ids", "in_reply_to_user_id"]).select("user_id", "mention_ids", "in_reply_to_user_id"))
     mentions = t.select(F.col("user_id").alias("src"), F.explode("mention_ids").alias("dst"))
     replies = t.where(F.col("in_reply_to_user_id").isNotNull()).select(
         F.col("user_id").alias("src"), F.col("in_reply_to_user_id").alias("dst"))
