@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wordmill.llm import ngram_model as model
@@ -24,28 +25,28 @@ def _brute(rows):
     total, scale = Counter(), sum(one.values()) + 0.5 * (len(one) + 1)
     two, three, after = Counter(), Counter(), Counter()
     grams = lambda t: zip(t, ["^", *t], ["^", "^", *t])
-    name = lambda w: w if w == "^" or one[w] else "?"
     for t in learn:
         for w, b, a in grams(t):
             total[b] += 1
             two[w, b] += 1
-            three[w, b, name(a)] += 1
+            three[w, b, a] += 1
     out = []
     for t in texts:
         score = 0.0
         for w, b, a in grams(t):
-            b, a = name(b), name(a)
-            prior = model.PAIR_PRIOR + model.PAIR_SHARE * total[b]
-            p = (two[w, b] + prior * (one[w] + 0.5) / scale) / (total[b] + prior)
-            if b not in "^?":
+            p = (two[w, b] + model.PAIR_PRIOR * (one[w] + 0.5) / scale) / (total[b] + model.PAIR_PRIOR)
+            if b != "^":
                 p = (three[w, b, a] + model.TRIPLE_PRIOR * p) / (two[b, a] + model.TRIPLE_PRIOR)
             score += math.log10(p)
         out.append((len(t), sum(one[w] > 0 for w in t), sum(math.log10((one[w] + 0.5) / scale) for w in t), score))
     return out
 
 
-def test_scores_match_plain_counts(spark, monkeypatch):
+@pytest.mark.parametrize("frequent, prior", [(model.FREQUENT, model.PAIR_PRIOR), (20, 0.01), (0, 0.01)])
+def test_scores_match_plain_counts(spark, monkeypatch, frequent, prior):
     monkeypatch.setattr(model, "SHARD_TOKENS", 3000)
+    monkeypatch.setattr(model, "FREQUENT", frequent)
+    monkeypatch.setattr(model, "PAIR_PRIOR", prior)
     rng = random.Random(8)
     vocab = [f"w{i}" for i in range(150)]
     rows = [(i, " ".join(rng.choices(vocab[:rng.choice([5, 150])], k=rng.randint(0, 60))), i % 5 != 1) for i in range(400)]
@@ -60,6 +61,16 @@ def test_scores_match_plain_counts(spark, monkeypatch):
         assert abs(g[3] - e[3]) < 1e-6 * e[1] and abs(g[4] - e[4]) < 4 * model.STEP * e[1] ** 0.5 + model.STEP * 0.6 * e[1]
 
 
+def test_rare_words_are_contexts_of_their_own(spark):
+    filler = [(i, " ".join(f"f{j}" for j in range(i * 700, i * 700 + 700)) + " ", True) for i in range(100)]
+    rows = [(i, text * 3, learn) for i, text, learn in filler]
+    rows += [(200 + i, f"x{i} y{i} z{i}", True) for i in range(20)] * 2
+    rows += [(300, "x1 y1 z1", False), (301, "x1 y2 z3", False)]
+    scores = model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, part boolean"), "part")
+    got = {r.doc_id: r.score for r in scores.where("doc_id >= 300").collect()}
+    assert got[300] > got[301] + 2
+
+
 def test_tables_without_learning_rows(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert math.isfinite(model.score_texts(df, "doc_id > 1").first().score)

@@ -3,16 +3,18 @@
 The model smooths each order with the one below it: the trigram estimate with
 the bigram's, that with the word's own.  Its n-grams lie in tries that lead
 from a word to the words before it.  A trie's levels are flat arrays in one
-buffer: pointers to the next level in Elias-Fano code, context numbers of two
+buffer: pointers to the next level in Elias-Fano code, context numbers of four
 bytes, and smoothed log probabilities quantised to two bytes.  An n-gram is
 found by searching each context only among those of the node above.
 
-The n-grams of the whole corpus are dealt to shards by the word they end in,
-and frequent words further by the word before, so a shard has all counts that
-its n-grams need and no word overloads one.  Texts are scored in the same pass:
-each shard adds up its part of every text's log probability.  Words that serve
-as contexts are told apart up to a fixed number; rarer ones share one context
-number, while every word that is predicted has counts of its own.
+The n-grams of the whole corpus are dealt to shards by the word before the
+last, and after frequent words further by the last one, so no word overloads a
+shard.  Every word is a context of its own.  The counts of frequent words are
+known to all shards.  A rare word's count is known where it is the word before,
+and every word is followed by another or by the text's end, so that shard adds
+the word's own probability to the texts' scores.  Only where a rare word is
+known to follow the word before is its own probability left out: next to a
+sighting it weighs less than the rounding of the log probabilities.
 """
 
 from __future__ import annotations
@@ -28,13 +30,14 @@ from pyspark.sql import functions as F
 from .stored import stored
 from .tokens import blocks, large_texts, mix, word_hashes
 
-#: Context numbers: 0 for all rarer words, then the most frequent ones, and the last for a text's start.
-OTHER, START = 0, 65_535
+#: Numbers of two bytes: 0 for a rare word, which goes by its hash, then the frequent ones, and the last for a text's start.
+RARE, START = 0, 65_535
+#: How many words are frequent, at most.
+FREQUENT = START - 2
 #: Tokens of a shard, about.
 SHARD_TOKENS = 2_000_000
-#: How many occurrences the lower order's estimate counts for: for words after a
-#: context seen n times PAIR_PRIOR + PAIR_SHARE * n, after a pair of words TRIPLE_PRIOR.
-PAIR_PRIOR, PAIR_SHARE, TRIPLE_PRIOR = 2_000.0, 4.0, 5_000.0
+#: How many occurrences the lower order's estimate counts for, after a word and after a pair of words.
+PAIR_PRIOR, TRIPLE_PRIOR = 2_000.0, 5_000.0
 #: The end of a text, as a word's hash.
 END = np.uint64(1)
 #: Steps of a quantised log10 probability.
@@ -85,28 +88,28 @@ def _restored(codes: np.ndarray) -> np.ndarray:
 class Trie:
     """Counted trigrams of a shard by word, word before and word before that.
 
-    ``nodes`` are the distinct (word number, context, earlier context) in
-    order, ``counts`` how often each occurs; ``words`` are log10 probabilities
-    of the shard's words alone, ``prior`` and ``total`` the weight of the lower
-    order and the occurrences of each context.
+    ``nodes`` are the distinct (word, context, earlier context) in order,
+    ``counts`` how often each occurs.  ``chance`` is the probability of each
+    word alone, 0 if it is added elsewhere, ``total`` the occurrences of each
+    context, and ``priors`` the weights of the lower orders.
     """
 
-    def __init__(self, nodes, counts, words, prior, total):
+    def __init__(self, nodes, counts, chance, total, priors):
         word, before, earlier = nodes
         new = np.ones(len(word), bool)
         new[1:] = (word[1:] != word[:-1]) | (before[1:] != before[:-1])
         pair = np.cumsum(new) - 1
         first = np.flatnonzero(new)
-        self.words, self.prior, self.total = words, prior, total
-        self.pair_context, self.triple_context = before[first].astype(np.uint16), earlier.astype(np.uint16)
-        self.pairs_from = EliasFano(np.searchsorted(word[first], np.arange(len(words) + 1)))
+        self.pair_prior, self.triple_prior = priors
+        self.words, self.total = np.log10(np.where(chance > 0, chance, 1)), total
+        self.pair_context, self.triple_context = before[first].astype(np.uint32), earlier.astype(np.uint32)
+        self.pairs_from = EliasFano(np.searchsorted(word[first], np.arange(len(chance) + 1)))
         self.triples_from = EliasFano(np.append(first, len(word)))
         pairs = np.bincount(pair, counts, minlength=len(first))
-        context = self.pair_context
-        smooth = (pairs + prior[context] * 10.0 ** words[word[first]]) / (total[context] + prior[context])
+        smooth = (pairs + self.pair_prior * chance[word[first]]) / (total[self.pair_context] + self.pair_prior)
         self.pair_logs = _quantised(np.log10(smooth))
-        self.triple_logs = _quantised(np.log10(counts + TRIPLE_PRIOR * smooth[pair]))
-        self.follow_logs = _quantised(np.log10(pairs + TRIPLE_PRIOR))
+        self.triple_logs = _quantised(np.log10(counts + self.triple_prior * smooth[pair]))
+        self.follow_logs = _quantised(np.log10(pairs + self.triple_prior))
 
     @staticmethod
     def _find(contexts, low, high, wanted):
@@ -125,22 +128,22 @@ class Trie:
         hit[hit] = contexts[low[hit]] == wanted[hit]
         return np.where(hit, low, -1)
 
-    def score(self, word, before, earlier, opens) -> np.ndarray:
-        """Log10 terms of the given n-grams; ``opens`` marks words that are contexts of their own."""
+    def score(self, word, before, earlier, ends) -> np.ndarray:
+        """Log10 terms of the given n-grams; ``ends`` marks those that end a text."""
         pair = self._find(self.pair_context, self.pairs_from[word], self.pairs_from[word + 1], before)
         known = pair >= 0
-        logs = self.words[word] + np.log10(self.prior[before] / (self.total[before] + self.prior[before]))
+        logs = self.words[word] + np.log10(self.pair_prior / (self.total[before] + self.pair_prior))
         logs[known] = _restored(self.pair_logs[pair[known]])
-        deep = (before != OTHER) & (before != START)
+        deep = before != START
         found = np.full(len(word), -1)
         at = np.flatnonzero(deep & known)
         found[at] = self._find(self.triple_context, self.triples_from[pair[at]], self.triples_from[pair[at] + 1], earlier[at])
-        logs[deep] += np.log10(TRIPLE_PRIOR)
+        logs[deep] += np.log10(self.triple_prior)
         logs[found >= 0] = _restored(self.triple_logs[found[found >= 0]])
         # The trigram after this word is divided by how often this word follows the one before.
-        follow = np.full(len(word), np.log10(TRIPLE_PRIOR))
+        follow = np.full(len(word), np.log10(self.triple_prior))
         follow[known] = _restored(self.follow_logs[pair[known]])
-        return logs - np.where(opens, follow, 0)
+        return logs - np.where(ends, 0, follow)
 
 
 def _word_counts(batches):
@@ -153,8 +156,8 @@ def _word_counts(batches):
 
 
 #: Columns of a shard's part of a block: the packed n-grams, or what their scores add up to.
-_PACK = ["words", "runs", "before", "earlier", "doc", "learn"]
-_SUMS = ["doc", "score", "rare_doc", "rare_base", "rare_known", "keys", "tokens"]
+_PACK = ["numbers", "hashes", "doc", "learn"]
+_SUMS = ["doc", "score", "rare_doc", "rare_base", "rare_known", "rare_score", "keys", "tokens"]
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -174,13 +177,15 @@ def _groups(texts, count: int = 2):
 
 
 def _ngrams(shards: int, shared, scale: float):
-    """Each group of texts as n-grams by shard, in columns ordered by word and contexts.
+    """Each group of texts as n-grams by shard, ordered by the word before.
 
-    One more row holds the group's keys and what frequent words add to the base
-    scores; it passes the shards by under a negative number.
+    ``numbers`` lists the words before, the last words and the earlier words,
+    and ``hashes`` tells the rare ones among them in the same order.  One more
+    row holds the group's keys and what frequent words add to the base scores;
+    it passes the shards by under a negative number.
     """
     def run(batches):
-        known, number, counts = shared.value[:3]
+        known, number, often = shared.value[:3]
         group = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts, keys = large_texts(batch.column(0)), batch.column(2).to_numpy()
@@ -191,31 +196,33 @@ def _ngrams(shards: int, shared, scale: float):
                 tokens = np.full(len(words) + len(n), END)
                 tokens[np.delete(np.arange(len(tokens)), ends)] = words
                 at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-                frequent = known[at] == tokens
-                context = np.where(frequent, number[at], OTHER).astype(np.uint16)
+                word = np.where(known[at] == tokens, number[at], RARE).astype(np.uint16)
                 owner = np.repeat(np.arange(len(n), dtype=np.uint32), n + 1)
-                starts = ends - n
-                before = np.concatenate([[START], context[:-1]]).astype(np.uint16)
-                before[starts] = START
-                earlier = np.concatenate([[START], before[:-1]]).astype(np.uint16)
-                earlier[starts] = START
-                spread = np.where(frequent, mix(tokens + before), tokens)
-                shard = (mix(spread) % np.uint64(shards)).astype(np.int32)
-                order = np.lexsort((before, tokens, shard))
+
+                def shifted(values, start):
+                    out = np.concatenate([[start], values[:-1]]).astype(values.dtype)
+                    out[ends - n] = start
+                    return out
+
+                before, last_hash = shifted(word, START), shifted(tokens, 0)
+                numbers = np.stack([before, word, shifted(before, START)])
+                hashes = np.stack([last_hash, tokens, shifted(last_hash, 0)])
+                shard = (mix(last_hash + np.where(before != RARE, tokens, np.uint64(0))) % np.uint64(shards)).astype(np.int64)
+                order = np.argsort(shard << 32 | before.astype(np.int64) << 16 | word, kind="stable")
                 cuts = np.searchsorted(shard[order], np.arange(shards + 1))
                 kind = np.uint16 if len(n) <= 65_536 else np.uint32
                 bits = _packed(np.packbits(learn[first:last]))
-                logs = np.where(frequent, np.log10((counts[at] + 0.5) / scale), 0.0)
+                logs = np.where(word != RARE, np.log10((often[word] + 0.5) / scale), 0.0)
                 sums = lambda values: np.bincount(owner, values, minlength=len(n))
-                rows = [(-1 - group % shards, group, len(n), b"", _packed(sums(frequent).astype(np.uint32)), _packed(sums(logs)),
-                         _packed(keys[first:last]), _packed(n.astype(np.uint32)), b"")]
+                rows = [(-1 - group % shards, group, len(n), _packed(sums(word != RARE).astype(np.uint32)), _packed(sums(logs)),
+                         _packed(keys[first:last]), _packed(n.astype(np.uint32)))]
                 for s in np.flatnonzero(np.diff(cuts)):
                     own = order[cuts[s]:cuts[s + 1]]
-                    word, runs = np.unique(tokens[own], return_counts=True)
-                    rows.append((int(s), group, len(n), *map(_packed, (
-                        word, runs.astype(np.uint32), before[own], earlier[own], owner[own].astype(kind))), bits))
+                    part = numbers[:, own]
+                    rows.append((int(s), group, len(n), _packed(part), _packed(hashes[:, own][part == RARE]),
+                                 _packed(owner[own].astype(kind)), bits))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows), [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 6])], ["shard", "group", "size", *_PACK])
+                    zip(*rows), [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4])], ["shard", "group", "size", *_PACK])
     return run
 
 
@@ -223,41 +230,51 @@ def _score_shard(shared, scale: float):
     """Build a shard's trie from its learning n-grams and add up its part of every text's scores."""
     def run(packs: pd.DataFrame) -> pd.DataFrame:
         if packs["shard"].iloc[0] < 0:
-            passed = packs.rename(columns={"runs": "rare_known", "before": "rare_base", "earlier": "keys", "doc": "tokens"})
-            return passed.assign(doc=None, score=None, rare_doc=None)[["group", *_SUMS]]
-        known, number, counts, prior, total = shared.value
-        words, runs = _unpacked(packs["words"], np.uint64), _unpacked(packs["runs"], np.uint32)
+            passed = packs.rename(columns={"numbers": "rare_known", "hashes": "rare_base", "doc": "keys", "learn": "tokens"})
+            return passed.assign(doc=None, score=None, rare_doc=None, rare_score=None)[["group", *_SUMS]]
+        known, number, often, priors = shared.value
         sizes = packs["size"].to_numpy()
         docs = [np.frombuffer(zstandard.decompress(b), np.uint16 if n <= 65_536 else np.uint32) for b, n in zip(packs["doc"], sizes)]
         shift = np.concatenate([[0], np.cumsum(sizes)])
         doc = np.concatenate([d + s for d, s in zip(docs, shift)])
         learn = np.concatenate([np.unpackbits(b, count=n) for b, n in zip(_unpacked(packs["learn"], np.uint8), sizes)])[doc]
-        every, inverse = np.unique(np.concatenate(words), return_inverse=True)
-        word = np.repeat(inverse, np.concatenate(runs)).astype(np.int64)
-        before, earlier = (np.concatenate(_unpacked(packs[c], np.uint16)).astype(np.int64) for c in ("before", "earlier"))
-        nodes, node = np.unique(word << 32 | before << 16 | earlier, return_inverse=True)
+        # Rare words are numbered within the shard, after the frequent ones.
+        ids = np.concatenate(_unpacked(packs["numbers"], np.uint16)).astype(np.int64)
+        rare_words, inverse = np.unique(np.concatenate(_unpacked(packs["hashes"], np.uint64)), return_inverse=True)
+        ids[ids == RARE] = START + 1 + inverse
+        size = START + 1 + len(rare_words)
+        cuts = np.cumsum([3 * len(d) for d in docs])[:-1]
+        before, word, earlier = np.concatenate([part.reshape(3, -1) for part in np.split(ids, cuts)], axis=1)
+        pairs, pair = np.unique(word * size + before, return_inverse=True)
+        nodes, node = np.unique(pair * size + earlier, return_inverse=True)
         learnt = np.bincount(node, learn, minlength=len(nodes))
-        word, before, earlier = nodes >> 32, nodes >> 16 & 65_535, nodes & 65_535
-
-        own = np.bincount(word, learnt, minlength=len(every))
-        at = np.minimum(np.searchsorted(known, every), len(known) - 1)
-        frequent = known[at] == every
-        own[frequent] = counts[at[frequent]]
-        single = np.log10((own + 0.5) / scale)
+        pair, earlier = np.divmod(nodes, size)
+        word, before = np.divmod(pairs[pair], size)
+
+        rare = before > START
+        total = np.bincount(before[rare], learnt[rare], minlength=size)
+        total[:START + 1] = often
+        chance = np.zeros(size)
+        chance[:START + 1] = (often + 0.5) / scale
         seen = learnt > 0
-        trie = Trie((word[seen], before[seen], earlier[seen]), learnt[seen], single, prior, total)
-        logs = trie.score(word, before, earlier, (frequent & (every != END))[word])
+        trie = Trie((word[seen], before[seen], earlier[seen]), learnt[seen], chance, total, priors)
+        logs = trie.score(word, before, earlier, word == number[np.searchsorted(known, END)])
+        # A rare word before adds its own probability, to the score only if it is new after the earlier word.
+        single = np.where(rare, np.log10((total[before] + 0.5) / scale), 0.0)
+        _, follows = np.unique(before[rare] * size + earlier[rare], return_inverse=True)
+        new = np.zeros(len(nodes))
+        new[rare] = np.bincount(follows, learnt[rare])[follows] == 0
         sums = lambda at, values: np.bincount(doc[at], values, minlength=int(shift[-1]))
-        rare = np.flatnonzero(~frequent[word][node])
-        rare_word = word[node[rare]]
+        odd = np.flatnonzero(rare[node])
+        at = node[odd]
         held, score = sums(slice(None), None), sums(slice(None), logs[node])
-        rare_held, base, hits = sums(rare, None), sums(rare, single[rare_word]), sums(rare, own[rare_word] > 0)
+        rare_held, base, hits, own = sums(odd, None), sums(odd, single[at]), sums(odd, total[before[at]] > 0), sums(odd, (single * new)[at])
         rows = []
         for group, a, b in zip(packs["group"], shift, shift[1:]):
             here, odd = np.flatnonzero(held[a:b]), np.flatnonzero(rare_held[a:b])
             kind = np.uint16 if b - a <= 65_536 else np.uint32
-            rows.append((group, *map(_packed, (here.astype(kind), score[a:b][here].astype(np.float32), odd.astype(kind),
-                                               base[a:b][odd], hits[a:b][odd].astype(np.uint32))), None, None))
+            rows.append((group, *map(_packed, (here.astype(kind), score[a:b][here].astype(np.float32), odd.astype(kind), base[a:b][odd],
+                                               hits[a:b][odd].astype(np.uint32), own[a:b][odd].astype(np.float32))), None, None))
         return pd.DataFrame(rows, columns=["group", *_SUMS])
     return run
 
@@ -270,9 +287,11 @@ def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
     known, base, score = known.astype(np.int64), base.copy(), np.zeros(len(keys))
     kind = np.uint16 if len(keys) <= 65_536 else np.uint32
     parts = parts[parts["keys"].isna()]
-    for doc, value, odd, log, hits in zip(*(_unpacked(parts[c], k) for c, k in (
-            ("doc", kind), ("score", np.float32), ("rare_doc", kind), ("rare_base", np.float64), ("rare_known", np.uint32)))):
+    for doc, value, odd, log, hits, own in zip(*(_unpacked(parts[c], k) for c, k in (
+            ("doc", kind), ("score", np.float32), ("rare_doc", kind), ("rare_base", np.float64), ("rare_known", np.uint32),
+            ("rare_score", np.float32)))):
         score[doc] += value
+        score[odd] += own
         base[odd] += log
         known[odd] += hits
     return pd.DataFrame({"key": keys, "tokens": tokens.astype(np.int64) + 1, "known": known, "base": base, "score": score})
@@ -299,15 +318,15 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: s
     ended, size = members.agg(F.count_if("learn"), F.count(F.lit(1))).first()
     distinct, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, tokens = distinct + bool(ended), tokens + ended
-    top = counts.orderBy(F.desc("n"), "word").limit(START - 2).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
     # The end of a text is never a context; it is listed for its count, which every shard needs.
     words = np.append(top["word"].to_numpy(np.int64).view(np.uint64), END)
     n = np.append(top["n"].to_numpy(np.int64), ended)
     order = np.argsort(words)
-    total = np.zeros(START + 1)
-    total[1:len(n)], total[OTHER], total[START] = n[:-1], tokens - n.sum(), ended
+    often = np.zeros(START + 1)
+    often[1:len(n) + 1], often[START] = n, ended
     shared = spark.sparkContext.broadcast(
-        (words[order], (np.arange(len(words)) + 1)[order], n[order], PAIR_PRIOR + PAIR_SHARE * total, total))
+        (words[order], (np.arange(len(words)) + 1)[order], often, (PAIR_PRIOR, TRIPLE_PRIOR)))
     shards = max(1, round(tokens * size / max(ended, 1) / SHARD_TOKENS))
     scale = tokens + 0.5 * (distinct + 1)
     columns = lambda names: ", ".join(f"{c} binary" for c in names)
