@@ -1,8 +1,8 @@
 """Secrets in source code, configuration and prose.
 
 A light lexer reads each text as name-literal pairs: assignments, mapping
-entries and flags of common source and configuration syntax.  Literals are
-joined over ``+`` and followed through names that were given a literal earlier
+entries and flags of common source and configuration syntax, also those inside
+quoted literals such as connection strings.  Literals are joined over ``+`` and followed through names that were given a literal earlier
 in the text, so a key kept in a neutral constant counts once that constant
 reaches a sensitive name.  A literal is a secret if its name is sensitive and
 its characters look random enough.  Fixed patterns for assignments to the
@@ -43,8 +43,10 @@ SENSITIVE = {
 LEAST_SCORE = 2.0
 
 _LITERAL = r"""(?:"[^"\n]*+"|'[^'\n]*+'|[A-Za-z0-9+/_.=$-]++)"""
-_PAIR = re.compile(r"(?<![A-Za-z0-9_.-])([A-Za-z_][A-Za-z0-9_.-]*+)[\"']?[ \t]*+(?::=|=>|=|:)[ \t]*+"
+_PAIR = re.compile(r"(?<![A-Za-z0-9_.-])-*+([A-Za-z_][A-Za-z0-9_.-]*+)[\"']?[ \t]*+(?::=|=>|=|:)[ \t]*+"
                    rf"({_LITERAL}(?:[ \t]*+\+[ \t]*+{_LITERAL})*+)")
+#: A flag whose value is the next argument.
+_FLAG = re.compile(rf"(?<![A-Za-z0-9_.-])--([A-Za-z_][A-Za-z0-9_.-]*+)[ \t]++(?!-)({_LITERAL})")
 _PART = re.compile(_LITERAL)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _NAME = re.compile(r"\$?[A-Za-z_][A-Za-z0-9_.]*")
@@ -56,40 +58,96 @@ def name_weight(name: str) -> float:
     return max((SENSITIVE.get(p, 0.0) for p in [*parts, *(a + b for a, b in zip(parts, parts[1:]))]), default=0.0)
 
 
-def randomness(literal: str) -> float:
-    """Entropy of the literal's characters in bits, 0 for short ones and for plain words."""
-    if len(literal) < 8 or literal.isalpha() and (literal.islower() or literal.istitle()) or " " in literal:
-        return 0.0
-    return -sum(c / len(literal) * math.log2(c / len(literal)) for c in Counter(literal).values())
+class Literal:
+    """A literal at a span of the text, or one joined from ``parts``, which other literals may share.
+
+    ``chars`` counts its characters, so that a long chain of joins is never spelt out.
+    """
+
+    def __init__(self, start: int, end: int, text: str, parts: tuple[Literal, ...] = ()):
+        self.start, self.end, self.text, self.parts = start, end, text, parts
+        self.titled = text.istitle()
+        self._chars: Counter | None = None
+
+    @classmethod
+    def joined(cls, parts: list[Literal]) -> Literal:
+        if len(parts) == 1:
+            return parts[0]
+        out = cls(0, 0, "", tuple(parts))
+        out._chars = Counter()
+        for part in parts:
+            out.titled = part.titled if not out._chars else out.titled and "".join(part.chars).islower()
+            out._chars.update(part.chars)
+        return out
+
+    @property
+    def chars(self) -> Counter:
+        if self._chars is None:
+            self._chars = Counter(self.text)
+        return self._chars
+
+    def randomness(self) -> float:
+        """Entropy of the characters in bits, 0 for short literals and for plain words."""
+        length, distinct = sum(self.chars.values()), "".join(self.chars)
+        if length < 8 or distinct.isalpha() and (distinct.islower() or self.titled) or " " in distinct:
+            return 0.0
+        return -sum(c / length * math.log2(c / length) for c in self.chars.values() if c / length)
+
+
+def _pairs(text: str, start: int, end: int):
+    """Matches of name-literal pairs, those inside a quoted literal before the pair it belongs to."""
+    for pair in _PAIR.finditer(text, start, end):
+        for part in _PART.finditer(text, *pair.span(2)):
+            if part[0][0] in "\"'" and ("=" in part[0] or ":" in part[0]):
+                yield from _pairs(text, part.start() + 1, part.end() - 1)
+        yield pair
 
 
 def _assigned(text: str):
     """Spans of literals that reach a sensitive name: (start, end, name)."""
-    constants: dict[str, list[tuple[int, int, str]]] = {}
-    for pair in _PAIR.finditer(text):
-        name, pieces = pair[1], []
+    constants: dict[str, Literal] = {}
+    secrets: list[tuple[Literal, str]] = []
+
+    def check(name: str, literal: Literal):
+        weight = name_weight(name)
+        if weight and weight * literal.randomness() >= LEAST_SCORE:
+            secrets.append((literal, name))
+
+    for pair in _pairs(text, 0, len(text)):
+        parts = []
         for part in _PART.finditer(text, *pair.span(2)):
             value, start, end = part[0], part.start(), part.end()
             if value == "+":
                 continue
             if value[0] in "\"'":
-                pieces.append((start + 1, end - 1, value[1:-1]))
+                parts.append(Literal(start + 1, end - 1, value[1:-1]))
             elif _NAME.fullmatch(value) and (known := constants.get(value.lstrip("$"))):
-                pieces += known
+                parts.append(known)
             else:
-                pieces.append((start, end, value))
-        # A chain of constants that double each other must not grow without end.
-        constants[name] = list(dict.fromkeys(pieces))[:64]
-        weight = name_weight(name)
-        if weight and weight * randomness("".join(p[2] for p in pieces)) >= LEAST_SCORE:
-            yield from ((start, end, name) for start, end, value in pieces if value)
+                parts.append(Literal(start, end, value))
+        constants[pair[1]] = literal = Literal.joined(parts)
+        check(pair[1], literal)
+    for flag in _FLAG.finditer(text) if "--" in text else ():
+        quoted = flag[2][0] in "\"'"
+        check(flag[1], Literal(flag.start(2) + quoted, flag.end(2) - quoted, flag[2][quoted:len(flag[2]) - quoted]))
+    # Each literal is visited once, for the last name that it reaches.
+    seen = set()
+    for literal, name in reversed(secrets):
+        open_ = [literal]
+        while open_:
+            literal = open_.pop()
+            if id(literal) not in seen:
+                seen.add(id(literal))
+                open_ += literal.parts
+                if literal.text:
+                    yield literal.start, literal.end, name
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, str]]:
     """All spans as (kind, start, end, name), by start and then by kind as in ``KINDS``."""
     found = {("access", m.start(), m.end()): "" for m in ACCESS.finditer(text)}
     found |= {("hex", m.start(), m.end()): "" for m in HEX.finditer(text)}
-    if ":" in text or "=" in text:
+    if ":" in text or "=" in text or "--" in text:
         found |= {("assign", m.start(), m.end()): m[1] for m in ASSIGN.finditer(text) if len(m[2]) >= 8}
         found |= {("literal", start, end): name for start, end, name in _assigned(text)}
     return sorted(((*span, name) for span, name in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
