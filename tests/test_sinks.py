@@ -118,3 +118,18 @@ def test_input_guard_with_spaces_in_path(spark, scratch):
     df = read_lines(spark, folder).select(F.col("value").alias("key"), F.lit(1).alias("value"))
     with pytest.raises(OverwritesInputError):
         write_key_value_text(df, folder, mode="overwrite")
+
+
+def test_failed_replacement_keeps_the_old_records(spark, scratch):
+    from wordmill.sinks.sequence import write_sequence_file
+    from wordmill.sources.sequence import read_sequence_file
+
+    out = f"{scratch}/counts"
+    write_sequence_file(spark.createDataFrame([("old", 1)], "key string, value bigint"), out)
+    with pytest.raises(Exception, match="32-bit"):
+        write_sequence_file(spark.createDataFrame([("new", 2**31)], "key string, value bigint"), out, mode="overwrite")
+    assert [tuple(r) for r in read_sequence_file(spark, out).collect()] == [("old", 1)]
+    write_sequence_file(spark.createDataFrame([("new", 2)], "key string, value bigint"), out, mode="overwrite")
+    assert [tuple(r) for r in read_sequence_file(spark, out).collect()] == [("new", 2)]
+    # A tree read finds only the new records; the old ones stay in a folder that it skips.
+    assert [tuple(r) for r in read_sequence_file(spark, scratch, recursive=True).collect()] == [("new", 2)]

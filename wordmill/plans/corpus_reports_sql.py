@@ -123,3 +123,11 @@ SELECT word, count(*) AS cnt
 FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-z]{3,}')) AS word FROM documents)
 GROUP BY word
 """
+
+WORD_FREQUENCY_SPECTRUM_SQL = """
+SELECT cnt AS occurrences, count(*) AS words
+FROM (SELECT count(*) AS cnt
+      FROM (SELECT unnest(regexp_extract_all(value, '[A-Za-z]{3,}')) AS word FROM text_lines)
+      GROUP BY word)
+GROUP BY cnt
+"""

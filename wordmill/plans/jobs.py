@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.json_text import json_text
 from ..functions.words import ASCII_WORD
 from ..operators.aggregate import word_count
-from ..operators.custom import emit_nothing, flat_map, reduce_groups
+from ..operators.custom import Step, emit_nothing, flat_map, map_reduce, reduce_groups
 from ..operators.layout import shard_by_key, sort_within_shards
 from ..operators.side import bounded_broadcast
 from ..session import fresh_dir
@@ -165,8 +165,8 @@ def write_key_value_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_pairs(lines: DataFrame) -> DataFrame:
     """The untouched template: a map and a reduce that both emit nothing."""
-    mapped = flat_map(lines.select("value"), emit_nothing, "key string, value int")
-    return reduce_groups(mapped, "key", "value", emit_nothing, "key string, value int")
+    pairs = "key string, value int"
+    return map_reduce(lines.select("value"), Step(emit_nothing), pairs, Step(emit_nothing), pairs)
 
 
 def template_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,3 +227,33 @@ def user_sum(records: DataFrame, combine: bool = True) -> DataFrame:
 
 def user_reduce_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_sum(table(spark, data_dir, "kv_records"))
+
+
+def word_frequency_spectrum(lines: DataFrame, combine: bool = True) -> DataFrame:
+    """How many words occur once, twice and so on, as a filled-in job template.
+
+    The reduce emits nothing for a word: it notes the word's count in a tally that
+    its setup began, and its cleanup emits the tally of the whole task.
+    """
+    import re
+    from collections import Counter
+
+    def pattern():
+        return re.compile(ASCII_WORD)
+
+    def words(record, pattern):
+        for word in pattern.findall(record["value"] or ""):
+            yield (word, 1)
+
+    def note(word, ones, tally):
+        tally[sum(ones)] += 1
+        return ()
+
+    tallies = map_reduce(lines.select("value"), Step(words, pattern), "word string, one bigint",
+                         Step(note, Counter, lambda tally: tally.items()), "occurrences bigint, words bigint",
+                         Step(_partial_sum) if combine else None)
+    return tallies.groupBy("occurrences").agg(F.sum("words").alias("words"))
+
+
+def word_frequency_spectrum_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_frequency_spectrum(table(spark, data_dir, "text_lines"))

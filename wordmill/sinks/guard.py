@@ -7,6 +7,8 @@ input would delete the input before it is read, so it is always refused.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.paths import absolute, path_part
@@ -48,11 +50,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def delete_output(spark: SparkSession, path: str) -> None:
-    """Remove an output folder that the caller asked to replace."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+def beside(path: str, name: str) -> str:
+    """A new path next to ``path`` that tree readers skip."""
+    parent, _, last = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{name}-{uuid.uuid4().hex[:12]}-{last}" if parent or path.startswith("/") else f"_{name}-{uuid.uuid4().hex[:12]}-{last}"
+
+
+def put_in_place(spark: SparkSession, written: str, path: str) -> str | None:
+    """Give a complete output its final path.
+
+    An output that is there already is moved aside, never deleted, and its new
+    path is returned.
+    """
+    fs, target = _fs(spark, path)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    aside = None
+    if fs.exists(target):
+        aside = beside(path, "replaced")
+        if not fs.rename(target, new_path(aside)):
+            raise OSError(f"could not move {path} to {aside}")
+    if not fs.rename(new_path(written), target):
+        raise OSError(f"could not move {written} to {path}")
+    return aside
 
 
 def prepare_output(df: DataFrame, path: str, mode: str) -> str:
