@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.words import UNICODE_WORD, tokenize, words
 from ..operators.aggregate import word_count
+from ..operators.search import index_texts, query_words, search
 from ..operators.side import bounded_broadcast
 from ..sources.tables import table
 
@@ -169,3 +170,10 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """word, cnt over the text of every row of the ``documents`` prose table."""
     docs = table(spark, data_dir, "documents").select(F.col("text").alias("value"))
     return word_count(docs)
+
+
+def document_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for the text of each benchmark item."""
+    queries = table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    index = index_texts(table(spark, data_dir, "documents"), query_words(queries))
+    return search(index, queries).withColumnRenamed("query_id", "item_id")

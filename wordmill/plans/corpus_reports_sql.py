@@ -131,3 +131,25 @@ FROM (SELECT count(*) AS cnt
       GROUP BY word)
 GROUP BY cnt
 """
+
+DOCUMENT_SEARCH_SQL = """
+WITH docs AS (
+  SELECT doc_id, list_transform(regexp_extract_all(text, '[A-Za-z]{3,}'), lambda w: lower(w)) AS words FROM documents
+), sizes AS (
+  SELECT doc_id, len(words) AS size, avg(len(words)) OVER () AS mean, count(*) OVER () AS n FROM docs WHERE len(words) > 0
+), tf AS (
+  SELECT doc_id, word, count(*) AS tf FROM (SELECT doc_id, unnest(words) AS word FROM docs) GROUP BY ALL
+), df AS (
+  SELECT word, count(*) AS df FROM tf GROUP BY word
+), terms AS (
+  SELECT DISTINCT item_id, lower(unnest(regexp_extract_all(text, '[A-Za-z]{3,}'))) AS word FROM benchmark
+), scores AS (
+  SELECT item_id, doc_id,
+         round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * size / mean))), 6) AS score
+  FROM terms JOIN tf USING (word) JOIN df USING (word) JOIN sizes USING (doc_id)
+  GROUP BY ALL
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank, doc_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
