@@ -1,6 +1,6 @@
 """Iterative graph algorithms as repeated DataFrame joins.
 
-Every iteration's result is checkpointed to the shared folder named by
+Every iteration's result is written as a table to the shared folder named by
 ``spark.checkpoint.dir``, which cuts the lineage (plans stay small however
 many iterations run) and lets a lost executor's work be re-read instead of
 recomputed from the start.
@@ -11,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import fresh_dir
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once and kept as a table in the shared folder.
+
+    Unlike a checkpoint, the table is planned with its real size, not with an
+    estimate that multiplies from one iteration to the next.
+    """
+    path = fresh_dir(df.sparkSession, "iteration")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def root_pointers(nodes: DataFrame) -> DataFrame:
@@ -113,3 +118,80 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol:
         if delta is None or delta <= tol:
             break
     return ranks.select("id", "rank")
+
+
+def _settled(links: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+    """``id, community`` after moving nodes between communities while modularity rises.
+
+    In a round each node weighs its links to every neighbouring community against
+    what chance would give.  A toss for every number, new in each round, lets a node
+    move only if it fell one way, and only to a community for which it fell the other
+    way.  Otherwise two nodes that want to join each other would swap for ever.
+    """
+    links = cut_lineage(links.join(nodes.select(F.col("id").alias("src"), "degree"), "src"))
+    state = cut_lineage(nodes.withColumn("community", F.col("id")))
+    best, best_score, waited, turn = state, float("-inf"), 0, 0
+    while True:
+        sizes = state.groupBy("community").agg(F.sum("degree").alias("size"))
+        near = links.join(state.select(F.col("id").alias("dst"), "community"), "dst").select(
+            F.col("src").alias("id"), "community", "weight", "degree", F.lit(0.0).alias("loop"), F.lit(False).alias("home"))
+        near = near.unionByName(state.withColumns({"weight": F.lit(0.0), "home": F.lit(True)}))
+        near = near.groupBy("id", "community").agg(F.sum("weight").alias("near"), F.max("degree").alias("degree"),
+                                                   F.max("loop").alias("loop"), F.max("home").alias("home")).join(sizes, "community")
+        # Rounded, so that equal choices stay equal in whatever order links were added up.
+        others = F.col("size") - F.when(F.col("home"), F.col("degree")).otherwise(0.0)
+        worth = F.round(F.col("near") - F.col("degree") * others / total, 9)
+        choice = F.struct(worth.alias("worth"), "home", (-F.col("community")).alias("least"))
+        within = (F.col("near") + F.col("loop")) / total - F.col("degree") * F.col("size") / total**2
+        toss = [F.pmod(F.xxhash64(c, F.lit(turn)), F.lit(2)) for c in ("id", "community")]
+        moved = cut_lineage(near.groupBy("id").agg(
+            F.max("degree").alias("degree"), F.max("loop").alias("loop"), F.max(F.when(F.col("home"), within)).alias("within"),
+            (~F.max(choice)["home"]).alias("restless"),
+            (-F.max(F.when(F.col("home") | (toss[0] > toss[1]), choice))["least"]).alias("community")))
+        # Both figures are those of the state before the moves.
+        score, restless = moved.agg(F.sum("within"), F.count_if("restless")).first()
+        if score > best_score:
+            waited = 0 if score > best_score + 1e-3 else waited + 1
+            best, best_score = state, score
+        else:
+            waited += 1
+        if not restless or waited >= 6:
+            return best.select("id", "community")
+        state, turn = moved.select("id", "degree", "loop", "community"), turn + 1
+
+
+def communities(edges: DataFrame) -> DataFrame:
+    """``id, community`` for all ends of weighted edges, by modularity.
+
+    ``edges`` has ``src, dst, weight`` with weights above 0 and counts as undirected;
+    repeated edges add up.  Members of a community share far more weight than their
+    total weights would give by chance.  Communities first grow from single nodes;
+    each then counts as one node and may join others, until none does.  A community
+    is named after its least id.  A node linked only with itself is its own community.
+    """
+    ends = edges.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(
+        F.sum("weight").cast("double").alias("weight"))
+    ends = cut_lineage(ends)
+    total = 2 * (ends.agg(F.sum("weight")).first()[0] or 0.0)
+    members = cut_lineage(ends.select(F.explode(F.array("src", "dst")).alias("id")).distinct().withColumn("community", F.col("id")))
+    count = members.count()
+    while count:
+        links = ends.where("src <> dst")
+        links = cut_lineage(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")))
+        loops = ends.where("src = dst").select(F.col("src").alias("id"), (2 * F.col("weight")).alias("loop"))
+        nodes = links.select(F.col("src").alias("id"), "weight", F.lit(0.0).alias("loop")).unionByName(
+            loops.select("id", F.col("loop").alias("weight"), "loop"))
+        nodes = cut_lineage(nodes.groupBy("id").agg(F.sum("weight").alias("degree"), F.sum("loop").alias("loop")))
+        joined = cut_lineage(_settled(links, nodes, total))
+        left = joined.select("community").distinct().count()
+        if left == count:
+            break
+        count = left
+        to = joined.select(F.col("id").alias("community"), F.col("community").alias("to"))
+        members = cut_lineage(members.join(to, "community").select("id", F.col("to").alias("community")))
+        for end in ("src", "dst"):
+            ends = ends.join(joined.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("community", end)
+        ends = cut_lineage(ends.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(
+            F.sum("weight").alias("weight")))
+    names = members.groupBy("community").agg(F.min("id").alias("least"))
+    return members.join(names, "community").select("id", F.col("least").alias("community"))

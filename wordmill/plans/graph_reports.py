@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.tweets import tweets
-from ..operators.graph import connected_components, cut_lineage, pagerank, root_pointers
+from ..operators.graph import communities, connected_components, cut_lineage, pagerank, root_pointers
 from ..sources.tables import table
 from .tweet_reports import mention_rows
 
@@ -73,3 +73,29 @@ def mention_ranks(lines: DataFrame, damping: float = 0.85, tol: float = 1e-9) ->
 
 def mention_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return mention_ranks(_lines(spark, data_dir))
+
+
+def account_communities(lines: DataFrame) -> DataFrame:
+    """user_id, community, members, inner_share: groups of accounts that mention each other.
+
+    An edge weighs as much as two accounts' distinct tweets that mention each other.
+    ``inner_share`` is the part of the community's mentions, given and received, that
+    stays within it; accounts that nobody else mentions and that mention nobody else
+    are left out.
+    """
+    m = mention_rows(lines).where(F.col("src") != F.col("dst"))
+    edges = cut_lineage(m.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
+    found = cut_lineage(communities(edges))
+    within = edges
+    for end in ("src", "dst"):
+        within = within.join(found.select(F.col("id").alias(end), F.col("community").alias(f"{end}_community")), end)
+    sides = within.select(F.explode(F.array("src_community", "dst_community")).alias("community"), "weight",
+                          (F.col("src_community") == F.col("dst_community")).alias("inner"))
+    shares = sides.groupBy("community").agg((F.sum(F.when(F.col("inner"), F.col("weight")).otherwise(0)) / F.sum("weight")).alias("inner_share"))
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("members"))
+    return found.join(sizes.join(shares, "community"), "community").select(
+        F.col("id").alias("user_id"), "community", "members", "inner_share")
+
+
+def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return account_communities(_lines(spark, data_dir))
