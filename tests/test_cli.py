@@ -37,3 +37,22 @@ def test_starts_as_a_script_and_keeps_its_input(scratch):
     assert run("--input", "in", "--output", "out") == 0
     assert run("--input", "in", "--output", "in", "--replace") == 1
     assert os.listdir(f"{scratch}/in") == ["a.txt"]
+
+
+def test_paths_from_the_environment(spark, scratch, monkeypatch, capsys):
+    for name, text in (("a", "one two"), ("b", "three")):
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/lines.txt", "w") as fh:
+            fh.write(text)
+    monkeypatch.setenv("input", f"{scratch}/a")
+    with pytest.raises(SystemExit) as exc:
+        main(["word-count"], spark=spark)
+    assert exc.value.code != 0
+    shown = capsys.readouterr().err
+    assert "usage:" in shown and "missing path: output" in shown
+    monkeypatch.setenv("output", f"{scratch}/out")
+    assert main(["word-count"], spark=spark) == 0
+    assert spark.read.text(f"{scratch}/out").count() == 2
+    # Options win over variables.
+    assert main(["word-count", "--input", f"{scratch}/b", "--output", f"{scratch}/out2"], spark=spark) == 0
+    assert [r.value for r in spark.read.text(f"{scratch}/out2").collect()] == ["three\t1"]

@@ -4,9 +4,10 @@
     spark-submit wordmill/cli.py tree-word-count --input ROOT --output DIR
     spark-submit wordmill/cli.py tweet-word-count --input ROOT --output DIR
 
-Both paths are required.  An existing output is refused unless ``--replace``
-is given, the input is never overwritten, and any failure ends the process
-with a non-zero status.
+Both paths are required.  A path that no option gives is taken from the environment
+variable ``input`` or ``output``; without one, the usage is printed.  An existing
+output is refused unless ``--replace`` is given, the input is never overwritten, and
+any failure ends the process with a non-zero status.
 """
 
 from __future__ import annotations
@@ -19,10 +20,16 @@ import sys
 def parse_args(argv):
     p = argparse.ArgumentParser(prog="wordmill")
     p.add_argument("job", choices=["word-count", "tree-word-count", "tweet-word-count"])
-    p.add_argument("--input", "-input", required=True)
-    p.add_argument("--output", "-output", required=True)
+    for name in ("input", "output"):
+        p.add_argument(f"--{name}", f"-{name}", default=os.environ.get(name), metavar="DIR",
+                       help=f"{name} folder; default: the environment variable {name}")
     p.add_argument("--replace", action="store_true", help="replace an existing output")
-    return p.parse_args(argv)
+    args = p.parse_args(argv)
+    missing = [name for name in ("input", "output") if not getattr(args, name)]
+    if missing:
+        p.print_help(sys.stderr)
+        p.exit(2, f"\nmissing path: {', '.join(missing)}\n")
+    return args
 
 
 def main(argv=None, spark=None) -> int:

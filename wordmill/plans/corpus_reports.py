@@ -6,13 +6,18 @@ otherwise; every line counts, repeated lines and files included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.words import UNICODE_WORD, tokenize, words
+from ..functions.words import ASCII_WORD, UNICODE_WORD, tokenize, words
 from ..operators.aggregate import word_count
+from ..operators.custom import flat_map
+from ..operators.graph import cut_lineage
 from ..operators.search import index_texts, query_words, search
-from ..operators.side import bounded_broadcast
+from ..operators.side import MAX_BROADCAST_ROWS, bounded_broadcast
+from ..session import fresh_dir
 from ..sources.tables import table
 
 #: Logical root of corpus files; the first folder below it names the collection.
@@ -177,3 +182,58 @@ def document_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
     index = index_texts(table(spark, data_dir, "documents"), query_words(queries))
     return search(index, queries).withColumnRenamed("query_id", "item_id")
+
+
+def write_vocabulary(lines: DataFrame, output_path: str) -> None:
+    """Write all words from the most frequent to the rarest, with rank and coverage.
+
+    ``coverage`` is the share of all word occurrences that the words up to this one
+    make up.  Words are dealt into ranges and sorted there; each range then starts
+    from the words and occurrences of those before it, so no task sees all words.
+    """
+    order = [F.desc("cnt"), F.col("word").cast("binary")]
+    ranges = cut_lineage(word_count(lines).repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    sums = ranges.groupBy("part").agg(F.count(F.lit(1)).alias("words"), F.sum("cnt").alias("total"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    sums = sums.select("part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("words", "total")],
+                       F.sum("total").over(Window.partitionBy()).alias("all"))
+    within = Window.partitionBy("part").orderBy(*order)
+    ranked = ranges.join(F.broadcast(sums), "part").select(
+        (F.col("words_before") + F.row_number().over(within)).cast("bigint").alias("rank"), "word", "cnt",
+        ((F.col("total_before") + F.sum("cnt").over(within)) / F.col("all")).alias("coverage"))
+    ranked.orderBy("rank").write.parquet(output_path)
+
+
+def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written list of ranked words with the share of the text they cover."""
+    out = fresh_dir(spark, "vocabulary")
+    write_vocabulary(_lines(spark, data_dir), out)
+    return spark.read.parquet(out)
+
+
+def keyword_contexts(lines: DataFrame, keywords: DataFrame, width: int = 40) -> DataFrame:
+    """line_id, position, keyword, before, after: every occurrence of a keyword with the text around it.
+
+    ``position`` counts code points from 1.  Keywords (column ``word``) match whole
+    words in any case; the list goes to every task and may hold up to
+    MAX_BROADCAST_ROWS words.
+    """
+    listed = keywords.select(F.lower(F.trim("word")).alias("word")).where(F.trim("word").rlike(f"^{ASCII_WORD}$")).distinct()
+    wanted = frozenset(r.word for r in listed.limit(MAX_BROADCAST_ROWS + 1).collect())
+    if len(wanted) > MAX_BROADCAST_ROWS:
+        raise ValueError(f"more than {MAX_BROADCAST_ROWS} keywords")
+
+    def contexts(record, pattern):
+        text = record["value"] or ""
+        for m in pattern.finditer(text):
+            if m[0].lower() in wanted:
+                yield (record["line_id"], m.start() + 1, m[0], text[max(0, m.start() - width):m.start()], text[m.end():m.end() + width])
+
+    return flat_map(lines.select("line_id", "value"), contexts,
+                    "line_id bigint, position int, keyword string, before string, after string", setup=lambda: re.compile(ASCII_WORD))
+
+
+def keyword_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of a word of the sentiment lists in the corpus."""
+    lists = table(spark, data_dir, "side_words").where(F.col("list_name").isin("positive", "negative"))
+    return keyword_contexts(_lines(spark, data_dir), lists)

@@ -153,3 +153,39 @@ SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC
 FROM scores
 QUALIFY rank <= 10
 """
+
+VOCABULARY_COVERAGE_SQL = """
+WITH c AS (
+  SELECT word, count(*) AS cnt
+  FROM (SELECT unnest(regexp_extract_all(value, '[A-Za-z]{3,}')) AS word FROM text_lines) GROUP BY word
+)
+SELECT row_number() OVER w AS rank, word, cnt, sum(cnt) OVER (w ROWS UNBOUNDED PRECEDING) / sum(cnt) OVER () AS coverage
+FROM c WINDOW w AS (ORDER BY cnt DESC, word)
+"""
+
+KEYWORD_IN_CONTEXT_SQL = """
+WITH keywords AS (
+  SELECT DISTINCT lower(trim(word)) AS word FROM side_words
+  WHERE list_name IN ('positive', 'negative') AND regexp_full_match(trim(word), '[A-Za-z]{3,}')
+), pieces AS (
+  SELECT line_id, value, regexp_extract_all(value, '[A-Za-z]+|[^A-Za-z]+') AS parts FROM text_lines
+), placed AS (
+  SELECT line_id, value, unnest(parts) AS part, generate_subscripts(parts, 1) AS i FROM pieces
+), starts AS (
+  SELECT line_id, value, part,
+         1 + coalesce(sum(len(part)) OVER (PARTITION BY line_id ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+  FROM placed
+)
+SELECT line_id, CAST(start AS INTEGER) AS position, part AS keyword,
+       value[CAST(greatest(1, start - 40) AS BIGINT):CAST(start AS BIGINT) - 1] AS before,
+       substr(value, CAST(start AS BIGINT) + len(part), 40) AS after
+FROM starts JOIN keywords ON lower(part) = word
+"""
+
+COMMAND_LINE_CALLS_SQL = """
+WITH w AS (SELECT unnest(regexp_extract_all(value, '[A-Za-z]{3,}')) AS word FROM text_lines),
+t AS (SELECT count(DISTINCT word) AS words, count(*) AS total FROM w)
+SELECT call, succeeded, CASE WHEN succeeded THEN words ELSE 0 END AS words, CASE WHEN succeeded THEN total ELSE 0 END AS total
+FROM t, (VALUES ('arguments', true), ('environment', true), ('no_input', false), ('no_output', false),
+                ('output_exists', false), ('output_is_input', false)) AS calls(call, succeeded)
+"""

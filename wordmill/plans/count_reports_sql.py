@@ -123,3 +123,24 @@ placed AS (
 SELECT p.run, p.key, p.shard, p.expected FROM placed p JOIN spread s USING (run, key)
 WHERE p.shard <> p.expected OR s.k > 1
 """
+
+COUNT_RUN_CHANGES_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (source_path, record_no) regexp_replace(source_path, '/part-r-.*$', '') AS run, key, value, written_at
+  FROM kv_records WHERE NOT regexp_matches(source_path, '/[_.]')
+), runs AS (
+  SELECT run, lag(run) OVER w AS previous_run FROM (SELECT run, max(written_at) AS written FROM r GROUP BY run)
+  WINDOW w AS (ORDER BY written, run)
+), c AS (
+  SELECT run, key, sum(value) AS cnt FROM r GROUP BY ALL
+), pairs AS (
+  SELECT runs.run, c.key AS now, c.cnt AS cnt, NULL AS before, NULL AS cnt_before FROM runs JOIN c ON c.run = runs.run
+  UNION ALL
+  SELECT runs.run, NULL, NULL, c.key, c.cnt FROM runs JOIN c ON c.run = runs.previous_run
+), keys AS (
+  SELECT run, coalesce(now, before) AS key, max(cnt) AS cnt, max(cnt_before) AS cnt_before FROM pairs GROUP BY ALL
+)
+SELECT run, previous_run, count(*) FILTER (WHERE cnt_before IS NULL) AS added, count(*) FILTER (WHERE cnt IS NULL) AS removed,
+       count(*) FILTER (WHERE cnt <> cnt_before) AS changed, count(*) FILTER (WHERE cnt = cnt_before) AS unchanged
+FROM keys JOIN runs USING (run) GROUP BY ALL
+"""
