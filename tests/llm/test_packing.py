@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from wordmill.llm.packing import byte_bpe, pack_documents, plan_packing
+from wordmill.llm.packing import byte_bpe, pack_documents, plan_packing, token_ids
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -56,3 +56,16 @@ def test_packed_rows(spark):
             end += length
         assert end <= 64
     assert pack_documents(df.limit(0), FILE).count() == 0
+
+
+@pytest.mark.parametrize("run", [" ", "\n", " \t\n\u3000"])
+def test_millions_of_white_space_characters(run):
+    text = f"start{run * (2_000_000 // len(run))}end"
+    ids = token_ids(FILE)(text)
+    assert Tokenizer.from_file(FILE).decode(ids, skip_special_tokens=False) == text
+
+
+def test_rows_of_a_very_long_gap(spark):
+    df = spark.createDataFrame([(1, " " * 1_200_000), (2, "one two")], "doc_id long, text string")
+    rows = pack_documents(df, FILE).collect()
+    assert {r.doc_id for r in rows} == {1, 2} and sum(r.length for r in rows if r.doc_id == 2) == 3

@@ -40,6 +40,24 @@ def byte_bpe(path: str):
     return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(path: str):
+    """A function from a text to its ids, for texts of any kind."""
+    from functools import cache
+
+    from tokenizers import Tokenizer
+
+    fast, whole = byte_bpe(path), cache(lambda: Tokenizer.from_file(path))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            # The fast encoder's pattern gives up on about a million white-space characters in a row.
+            return whole().encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def _patterns(counts: np.ndarray, size: int) -> np.ndarray:
     """Up to four lengths that fill a sequence exactly, zeros in unused places."""
     present = np.flatnonzero(counts[:size])
@@ -124,13 +142,13 @@ def plan_packing(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
 
 def _pieces(tokenizer: str, size: int):
     def run(batches):
-        encoder = byte_bpe(tokenizer)
+        encode = token_ids(tokenizer)
         for batch in batches:
             texts = large_texts(batch.column(1))
             for first, last in blocks(texts):
                 rows = []
                 for i, text in enumerate(texts.slice(first, last - first).to_pylist(), first):
-                    ids = np.array([*encoder.encode(text, allowed_special="all"), 0], "<u4")
+                    ids = np.array([*encode(text), 0], "<u4")
                     start = 0
                     for piece, end in enumerate(range((len(ids) - 1) % size + 1, len(ids) + 1, size)):
                         rows.append((i, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
