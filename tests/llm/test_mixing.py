@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from wordmill.llm.mixing import flattened_shares, mixing_probabilities, rake, with_topic
@@ -18,6 +19,25 @@ def test_weights_meet_the_targets(spark):
         assert all(abs(got[r[0]] - r[1]) < 1e-5 for r in shares.collect())
 
 
+def _shares(spark, counts, rows, columns):
+    cells = spark.createDataFrame([(i, j, n) for i, row in enumerate(counts) for j, n in enumerate(row) if n], "a int, b int, tokens long")
+    targets = {name: spark.createDataFrame(list(enumerate(shares)), f"{name} int, share double") for name, shares in (("a", rows), ("b", columns))}
+    raked = rake(cells, targets).withColumn("w", F.col("tokens") * F.col("weight"))
+    total = raked.agg(F.sum("w")).first()[0]
+    return [[r[1] / total for r in raked.groupBy(n).agg(F.sum("w")).orderBy(n).collect()] for n in targets]
+
+
+def test_sparse_tables_fit_after_many_rounds(spark):
+    rows, columns = [0.35, 0.35, 0.3], [0.2, 0.4, 0.4]
+    got = _shares(spark, [[5000, 3, 0], [2, 4000, 1], [0, 5, 90000]], rows, columns)
+    assert all(abs(x - y) < 1e-5 for xs, ys in zip(got, (rows, columns)) for x, y in zip(xs, ys))
+
+
+def test_targets_that_cannot_be_met_are_reported(spark):
+    with pytest.warns(UserWarning, match="cannot be met"):
+        _shares(spark, [[10, 0], [0, 10]], [0.9, 0.1], [0.1, 0.9])
+
+
 def test_kept_tokens_have_the_target_shares(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(1, 30), "hot" if i % 3 else f"s{i % 7}", rng.choice(["en", "de"])) for i in range(9000)]

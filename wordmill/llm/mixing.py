@@ -10,6 +10,8 @@ documents.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ MOST = {"source": 0.25, "lang": 0.7, "topic": 0.9}
 TOLERANCE = 1e-6
 #: Rounds of raking between two looks at the error.
 SWEEPS = 4
+#: Looks without a smaller error after which raking ends.
+PATIENCE = 2
 
 
 def with_topic(docs: DataFrame) -> DataFrame:
@@ -50,14 +54,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     ``targets`` gives ``(column, share)`` for each raked column; values without
     a target get weight 0.  There is one row for each combination of values, so
     the table stays small however many documents there are.  If no weights meet
-    all targets, the last round's are returned, which meet the last column's.
+    all targets, the last round's are returned, which meet the last column's, and a
+    warning tells how far off the others are.
     """
     names = list(targets)
     for name, shares in targets.items():
         target = shares.select(F.col(name).alias("_value"), F.col("share").alias(f"_{name}"))
         cells = cells.join(F.broadcast(target), F.col(name).eqNullSafe(F.col("_value")), "left").drop("_value")
     cells = cells.fillna(0.0, [f"_{n}" for n in names]).withColumn("weight", F.lit(1.0)).coalesce(1)
-    cells, error = stored(cells, "rake-start"), None
+    cells, error, stuck = stored(cells, "rake-start"), None, 0
     share = lambda name: F.expr(f"sum(tokens * weight) over (partition by `{name}`) / sum(tokens * weight) over ()")
     while True:
         # One row a combination: a single task spares dozens of tiny shuffles.
@@ -71,9 +76,13 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         step = stored(step.drop("_now"), "rake-step")
         worst = step.agg(F.max(F.greatest(F.lit(0.0), *[F.col(f"_off_{n}") for n in names]))).first()[0] or 0.0
         cells = step.drop(*[f"_off_{n}" for n in names])
-        if worst <= TOLERANCE or error is not None and worst > 0.9 * error:
+        # Sparse tables fit slowly: only an error that has stopped shrinking cannot be met.
+        stuck = stuck + 1 if error is not None and worst > 0.999 * error else 0
+        error = worst if error is None else min(error, worst)
+        if worst > TOLERANCE and stuck >= PATIENCE:
+            warnings.warn(f"target shares cannot be met together; the largest error is {worst:.4f}", stacklevel=2)
+        if worst <= TOLERANCE or stuck >= PATIENCE:
             return cells.drop(*[f"_{n}" for n in names])
-        error = worst
 
 
 def _text(text_col: str) -> F.Column:
