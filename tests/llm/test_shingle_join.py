@@ -52,6 +52,20 @@ def test_matches_all_pairs(spark):
     assert _got(spark, rows) == _brute(rows)
 
 
+def test_many_heavily_edited_copies(spark):
+    """Made-up copies of one text with 0 to 9 changed words: some link to all, some to few or none."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for doc in range(260):
+        words = list(base)
+        for place in rng.sample(range(120), rng.choice([1, 2, 3, 4, 5, 7, 9])):
+            # Half of the changes are common to several copies.
+            words[place] = rng.choice(["x", "y"]) if rng.random() < 0.5 else f"new{doc}-{place}"
+        rows.append((doc, " ".join(words)))
+    assert _got(spark, rows) == _brute(rows)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, "One two"), (5, "one\x0btwo"), (5, "one two"), (6, "É a b c d e"),
             (7, "é a b c d e"), (None, "one TWO"), (8, "a " * 200_000), (9, "A " * 7), (10, "one two")]

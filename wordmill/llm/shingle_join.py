@@ -35,6 +35,8 @@ BITMAP_BITS = 1 << 23
 PIVOT_YIELD = 0.25
 #: Parts of the shingle space whose counts the suffix filter compares.
 PARTS = 256
+#: Largest count of a part; sets with so many shingles in one are compared whole.
+MOST_IN_PART = 2**15 - 1
 
 
 def _sets(texts, width: int):
@@ -125,7 +127,8 @@ def _prefixes(width: int, percent: int, seed: int, frequent):
                     pa.array(tokens[keep].view(np.int64)), pa.array(keys[owner]),
                     pa.array(sizes[owner].astype(np.int32)), pa.array(last[owner]),
                     pa.array(np.where(hot[keep], 1 + keys[owner] % 64, 0).astype(np.int32)),
-                ], ["token", "key", "n", "last", "part"])
+                    pa.array(position[keep].astype(np.int32)),
+                ], ["token", "key", "n", "last", "part", "place"])
     return run
 
 
@@ -144,7 +147,8 @@ def _whole_sets(width: int, seed: int, bitmap):
                 values = [tokens[ends[i] - sizes[i]:ends[i]] for i in rows]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(keys[rows]),
-                    pa.array([np.bincount((v % np.uint64(PARTS)).astype(int), minlength=PARTS).astype(np.int16) for v in values],
+                    pa.array([np.bincount((v % np.uint64(PARTS)).astype(int), minlength=PARTS).clip(max=MOST_IN_PART).astype(np.int16)
+                              for v in values],
                              pa.list_(pa.int16())),
                     pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64())),
                 ], ["key", "parts", "tokens"])
@@ -171,6 +175,9 @@ def _bitmap(spark: SparkSession, hashes: DataFrame):
 def _possible(percent: int):
     """Length and positional filters of a pair that meets at a prefix shingle.
 
+    Where the first common shingle stands in both orders, all others follow, so
+    what follows must be enough.  A later meeting of the pair may fail this.
+
     ``unmet`` counts the shingles of a set's prefix that are in no other prefix.
     If a prefix ends before the other one does, in the order of all shingles,
     then the pair has none of these in common, which bounds what it can share.
@@ -179,7 +186,8 @@ def _possible(percent: int):
     least = F.ceil((n + m) * percent / F.lit(100 + percent))
     a, b = n - F.col("unmet"), m - F.col("unmet_2")
     most = F.when(F.col("last") < F.col("last_2"), a).when(F.col("last") > F.col("last_2"), b).otherwise(F.greatest(a, b))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (most >= least)
+    follow = F.least(n - F.col("place"), m - F.col("place_2"))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (F.least(most, follow) >= least)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -193,8 +201,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     least = F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y).cast("int"))
     total = lambda parts: F.aggregate(parts, F.lit(0), lambda s, x: s + x)
-    near = stored(with_both(pairs, "parts").select("a", "b", enough(
-        total(least), total("parts_a") + total("parts_b")).alias("near")), "join-near")
+    full = F.greatest(F.array_max("parts_a"), F.array_max("parts_b")) == MOST_IN_PART
+    near = stored(with_both(pairs, "parts").select("a", "b", (full | enough(
+        total(least), total("parts_a") + total("parts_b"))).alias("near")), "join-near")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     whole = with_both(near.where("near").select("a", "b"), "tokens")
     return whole.select("a", "b", enough(common, F.size("tokens_a") + F.size("tokens_b")).alias("linked")).unionByName(
@@ -248,13 +257,13 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
 
     # A frequent shingle is split over parts of its own, and is surely shared.
     prefixes = docs.select("text").mapInArrow(
-        _prefixes(width, percent, seed, frequent), "token long, key long, n int, last int, part int") \
+        _prefixes(width, percent, seed, frequent), "token long, key long, n int, last int, part int, place int") \
         .repartition("token", "part")
     shared = prefixes.withColumns({
         "low": F.expr("min(key) over (partition by token, part)"),
         "high": F.expr("max(key) over (partition by token, part)")}).where("low <> high or part > 0")
     shared = stored(shared.groupBy("token", "part", "key").agg(
-        F.min("n").alias("n"), F.min("last").alias("last")).drop("part"), "join-shared")
+        F.min("n").alias("n"), F.min("last").alias("last"), F.min("place").alias("place")).drop("part"), "join-shared")
     met = shared.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
     met = shared.join(met.select("token"), "token")
     prefix = F.min(F.col("n") - F.ceil(F.col("n") * percent / F.lit(100)) + 1)
@@ -278,6 +287,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
 
     components = stored(candidates.withColumn("component", F.col("key")), "join-components")
     tested, sets, last = None, None, False
+    columns = ("component", "key", "n", "unmet", "last", "place")
     while True:
         rows = meetings.join(components, "key")
         apart = rows.groupBy("token", "component").agg(F.count(F.lit(1)).alias("c")).groupBy("token").agg(
@@ -292,15 +302,14 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
             kinds = rows.select("token", "component").distinct()
             pairs = kinds.join(kinds.select("token", F.col("component").alias("component_2")), "token") \
                 .where("component < component_2").join(rows, ["token", "component"])
-            pivots = rows.select("token", *[F.col(c).alias(f"{c}_2") for c in ("component", "key", "n", "unmet", "last")])
-            pairs = pairs.join(pivots, ["token", "component_2"])
+            others = rows.select("token", *[F.col(c).alias(f"{c}_2") for c in columns])
+            pairs = pairs.join(others, ["token", "component_2"])
         else:
             # The set with the fewest shingles of its own is the most central one.
             order = (F.col("unmet") if tested is None else F.xxhash64("key", F.lit(left[0]))).alias("order")
             pivots = rows.groupBy("token").agg(F.min(F.struct(
-                order, "component", "key", "n", "unmet", "last")).alias("p"))
-            pairs = rows.join(pivots.select("token", *[F.col(f"p.{c}").alias(f"{c}_2") for c in
-                                                       ("component", "key", "n", "unmet", "last")]), "token")
+                order, *columns)).alias("p"))
+            pairs = rows.join(pivots.select("token", *[F.col(f"p.{c}").alias(f"{c}_2") for c in columns]), "token")
         pairs = pairs.where((F.col("component") != F.col("component_2")) & _possible(percent)).select(
             F.least("key", "key_2").alias("a"), F.greatest("key", "key_2").alias("b")).distinct()
         if tested is not None:
