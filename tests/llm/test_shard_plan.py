@@ -15,6 +15,13 @@ def test_cuts_are_minimal():
         assert largest(minimax_cuts(sizes, shards)) == best
 
 
+def test_last_shard_is_not_left_short():
+    sizes = [random.Random(3).randint(1, 40) for _ in range(2000)]
+    cuts = [0, *minimax_cuts(sizes, 16), 2000]
+    loads = [sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:])]
+    assert max(loads) - min(loads) <= 80
+
+
 def test_shards(spark):
     rng = random.Random(2)
     rows = [(i, "".join(rng.choices("abcé \n", k=rng.randint(0, 40)))) for i in range(3000)]

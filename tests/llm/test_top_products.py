@@ -1,13 +1,15 @@
 import random
 
+import numpy as np
 import pytest
 
 from wordmill.llm import top_products as search
 
 
-@pytest.mark.parametrize("block", [40, 16_384])
-def test_matches_all_products(spark, monkeypatch, block):
-    monkeypatch.setattr(search, "BLOCK", block)
+@pytest.mark.parametrize("values,chunk", [(240, 7), (1 << 22, 32)])
+def test_matches_all_products(spark, monkeypatch, values, chunk):
+    monkeypatch.setattr(search, "BLOCK_VALUES", values)
+    monkeypatch.setattr(search, "CHUNK", chunk)
     rng = random.Random(3)
     rows = [(i, [rng.randint(-9, 9) for _ in range(6)]) for i in range(300)]
     rows += [(1000 + i, [5, 5, 5, 5, 5, 5]) for i in range(30)] + [(2000, []), (2001, [10**12, -10**6]), (2002, [3])]
@@ -22,6 +24,23 @@ def test_matches_all_products(spark, monkeypatch, block):
     assert got == sorted(expected)
 
 
+def test_split_follows_the_score_to_beat():
+    least, most = np.array([-9, -4, -1]), np.array([9, 4, 1])
+    # Without the first term a score lies between -14 and -4, without the first two between -14 and -12.
+    assert [search.essential_terms(least, most, b) for b in (None, -13, -12, -4, -3, 14)] == [3, 3, 3, 2, 1, 1]
+
+
+def test_block_below_the_score_to_beat_is_left():
+    rng = np.random.default_rng(5)
+    matrix, query = rng.integers(-50, 50, (500, 12)), rng.integers(-50, 50, 12)
+    scores = matrix @ query
+    best = sorted(((int(s), i) for i, s in enumerate(scores)), key=lambda b: (-b[0], b[1]))
+    ask = lambda beat: search.max_score(query, matrix.T.copy(), matrix.min(0), matrix.max(0), np.arange(500), -1, 5, beat)
+    assert ask(None) == ask(best[4][0]) == best[:5]
+    assert ask(best[1][0]) == best[:2]
+    assert ask(10**9) == []
+
+
 def test_few_rows(spark):
     df = spark.createDataFrame([(1, [1]), (2, [2])], "vec_id long, terms array<long>")
     assert [tuple(r) for r in search.top_products(df, df.where("vec_id = 1")).collect()] == [(1, 1, 2, 2)]

@@ -23,7 +23,9 @@ def minimax_cuts(sizes, shards: int) -> list[int]:
     """Where each shard but the last ends, for the least possible largest shard.
 
     ``sizes`` are the unit sizes in order.  Shard ``k`` holds the units from
-    cut ``k - 1`` up to but without cut ``k``; trailing shards may be empty.
+    cut ``k - 1`` up to but without cut ``k``.  Of all cuts that keep to the least
+    capacity, each is the one that leaves its shard nearest to the average of
+    what is still to be dealt.
     """
     ends = np.concatenate([[0], np.cumsum(np.asarray(sizes, np.int64))])
 
@@ -41,7 +43,19 @@ def minimax_cuts(sizes, shards: int) -> list[int]:
             high = middle
         else:
             low = middle + 1
-    return cuts(low)[:-1]
+    # Filling shards from the end shows how early each cut may be.
+    earliest = [len(sizes)]
+    for _ in range(shards - 1):
+        earliest.append(int(np.searchsorted(ends, ends[earliest[-1]] - low, "left")))
+    found, last = [], 0
+    for left, first in zip(range(shards, 1, -1), earliest[:0:-1]):
+        goal = ends[last] + (ends[-1] - ends[last]) / left
+        latest = int(np.searchsorted(ends, ends[last] + low, "right")) - 1
+        near = int(np.searchsorted(ends, goal))
+        near -= near > 0 and goal - ends[near - 1] < ends[min(near, len(sizes))] - goal
+        last = min(max(near, first, last), latest)
+        found.append(last)
+    return found
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
