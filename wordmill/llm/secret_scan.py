@@ -1,10 +1,11 @@
 """Secrets in source code, configuration and prose.
 
-A light lexer reads each text as name-literal pairs: assignments, mapping
-entries and flags of common source and configuration syntax, also those inside
-quoted literals such as connection strings.  Literals are joined over ``+`` and followed through names that were given a literal earlier
-in the text, so a key kept in a neutral constant counts once that constant
-reaches a sensitive name.  A literal is a secret if its name is sensitive and
+A light lexer reads each text as name-literal pairs: assignments with or without
+a type, mapping entries, subscripts, YAML blocks, XML elements, setters and flags,
+also those inside quoted literals such as connection strings.  Literals are joined
+over ``+`` and followed through names that were given a literal earlier in the
+text, so a key kept in a neutral constant counts once that constant reaches a
+sensitive name.  A literal is a secret if its name is sensitive and
 its characters look random enough.  Fixed patterns for assignments to the
 usual names, cloud access keys and long hexadecimal runs are always reported.
 """
@@ -42,12 +43,31 @@ SENSITIVE = {
 #: Least product of name weight and literal randomness (bits a character) of a secret.
 LEAST_SCORE = 2.0
 
-_LITERAL = r"""(?:"[^"\n]*+"|'[^'\n]*+'|[A-Za-z0-9+/_.=$-]++)"""
-_PAIR = re.compile(r"(?<![A-Za-z0-9_.-])-*+([A-Za-z_][A-Za-z0-9_.-]*+)[\"']?[ \t]*+(?::=|=>|=|:)[ \t]*+"
-                   rf"({_LITERAL}(?:[ \t]*+\+[ \t]*+{_LITERAL})*+)")
-#: A flag whose value is the next argument.
-_FLAG = re.compile(rf"(?<![A-Za-z0-9_.-])--([A-Za-z_][A-Za-z0-9_.-]*+)[ \t]++(?!-)({_LITERAL})")
+#: Quoted literals: with escaped quotes around them, as in JSON kept in a string, with three quotes, or plain.
+_QUOTED = (r"""(?:\\++"[^"\\\n]*+\\++"|\\++'[^'\\\n]*+\\++'|""" r'"""(?:[^"]|"(?!""))*+"""' r"""|\'\'\'(?:[^']|'(?!''))*+\'\'\'"""
+           r"""|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`[^`]*+`)""")
+_LITERAL = rf"(?:{_QUOTED}|[A-Za-z0-9+/_.=$-]++)"
+#: Between a name and its literal: the rest of a subscript, then a sign, or a type and an equals sign.
+_SIGN = (r"""(?:\\*+["'])?+\]?+(?:[ \t]*+:[ \t]*+[A-Za-z_][A-Za-z0-9_.|<>\[\], \t]*+=(?!=)"""
+         r"|[ \t]*+(?::=|=>|=|:))")
+#: A second word before an equals sign is the name or its type, as languages have it.
+_SECOND = r"(?:[ \t]++[A-Za-z_*\[][A-Za-z0-9_.*\[\]]*+(?=[ \t]*+=(?!=)))?+"
+#: A literal may stand in parentheses, or on indented lines below its name as in YAML.
+_PAIR = re.compile(rf"(?<![A-Za-z0-9_.-])-*+([A-Za-z_][A-Za-z0-9_.-]*+{_SECOND}){_SIGN}(?:[ \t]|\([ \t\r\n]*+)*+"
+                   rf"(?:[|>][+-]?[ \t]*+(?=[\r\n]))?+((?:\r?\n[ \t]++[^\s:]++(?=[ \t]*+(?:[\r\n]|\Z)))++"
+                   rf"|{_LITERAL}(?:[ \t]*+\+[ \t]*+{_LITERAL})*+)")
+#: Other places of a name and its literal, each with a piece of text that it cannot do without.
+_PLACES = [
+    # a flag whose value is the next argument
+    ("--", re.compile(rf"(?<![A-Za-z0-9_.-])--([A-Za-z_][A-Za-z0-9_.-]*+)[ \t]++(?!-)({_LITERAL})")),
+    # an XML element
+    ("</", re.compile(r"<([A-Za-z_][A-Za-z0-9_.:-]*+)(?:[ \t][^<>\n]*+)?+>[ \t\r\n]*+([^<>\s]++)[ \t\r\n]*+</")),
+    # a setter, and a call with a name and its value
+    ("(", re.compile(rf"(?<![A-Za-z0-9_])set([A-Z_][A-Za-z0-9_]*+)\([ \t]*+({_QUOTED})[ \t]*+\)")),
+    ("(", re.compile(rf"""\([ \t]*+["']([A-Za-z_][A-Za-z0-9_.-]*+)["'][ \t]*+,[ \t]*+({_QUOTED})""")),
+]
 _PART = re.compile(_LITERAL)
+_QUOTES = re.compile(r"""\\*+(?:"{3}|'{3}|["'`])""")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _NAME = re.compile(r"\$?[A-Za-z_][A-Za-z0-9_.]*")
 
@@ -94,12 +114,19 @@ class Literal:
         return -sum(c / length * math.log2(c / length) for c in self.chars.values() if c / length)
 
 
+def _inside(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span of a literal without its quotes."""
+    quotes = _QUOTES.match(text, start, end)
+    width = quotes.end() - start if quotes else 0
+    return (start + width, end - width) if 2 * width <= end - start else (start + 1, end - 1)
+
+
 def _pairs(text: str, start: int, end: int):
     """Matches of name-literal pairs, those inside a quoted literal before the pair it belongs to."""
     for pair in _PAIR.finditer(text, start, end):
         for part in _PART.finditer(text, *pair.span(2)):
-            if part[0][0] in "\"'" and ("=" in part[0] or ":" in part[0]):
-                yield from _pairs(text, part.start() + 1, part.end() - 1)
+            if part[0][0] in "\"'`\\" and ("=" in part[0] or ":" in part[0]):
+                yield from _pairs(text, *_inside(text, *part.span()))
         yield pair
 
 
@@ -119,17 +146,20 @@ def _assigned(text: str):
             value, start, end = part[0], part.start(), part.end()
             if value == "+":
                 continue
-            if value[0] in "\"'":
-                parts.append(Literal(start + 1, end - 1, value[1:-1]))
+            if value[0] in "\"'`\\":
+                start, end = _inside(text, start, end)
+                parts.append(Literal(start, end, text[start:end]))
             elif _NAME.fullmatch(value) and (known := constants.get(value.lstrip("$"))):
                 parts.append(known)
             else:
                 parts.append(Literal(start, end, value))
-        constants[pair[1]] = literal = Literal.joined(parts)
-        check(pair[1], literal)
-    for flag in _FLAG.finditer(text) if "--" in text else ():
-        quoted = flag[2][0] in "\"'"
-        check(flag[1], Literal(flag.start(2) + quoted, flag.end(2) - quoted, flag[2][quoted:len(flag[2]) - quoted]))
+        literal, names = Literal.joined(parts), pair[1].split()
+        constants.update(dict.fromkeys(names, literal))
+        check(max(names, key=name_weight), literal)
+    for needed, place in _PLACES:
+        for found in place.finditer(text) if needed in text else ():
+            start, end = _inside(text, *found.span(2))
+            check(found[1], Literal(start, end, text[start:end]))
     # Each literal is visited once, for the last name that it reaches.
     seen = set()
     for literal, name in reversed(secrets):
@@ -147,8 +177,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int, str]]:
     """All spans as (kind, start, end, name), by start and then by kind as in ``KINDS``."""
     found = {("access", m.start(), m.end()): "" for m in ACCESS.finditer(text)}
     found |= {("hex", m.start(), m.end()): "" for m in HEX.finditer(text)}
-    if ":" in text or "=" in text or "--" in text:
+    if ":" in text or "=" in text:
         found |= {("assign", m.start(), m.end()): m[1] for m in ASSIGN.finditer(text) if len(m[2]) >= 8}
+    if any(c in text for c in (":", "=", "--", "</", "(")):
         found |= {("literal", start, end): name for start, end, name in _assigned(text)}
     return sorted(((*span, name) for span, name in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
