@@ -42,9 +42,26 @@ def test_blocks_find_the_nearest(index):
         assert index.nearest(counts) == [(-s, i) for s, i in best]
 
 
+def test_row_order_changes_no_score(spark):
+    rng = random.Random(6)
+    passage = _prose(rng, 40)
+    rows = [(i, _prose(rng) + rng.choice([" blockhead", " knave", ""]) + (f" {passage}" if i % 3 else ""), int(i % 4 == 0)) for i in range(300)]
+    rows = [(i, text, int("blockhead" in text or "knave" in text)) for i, text, _ in rows]
+    rows += [(1000 + i, text + " extra", toxic) for i, text, toxic in rows[:100]]
+    texts = [text for _, text, _ in rows]
+    learn = lambda rows: toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    one, other = learn(rows), learn(rows[::-1])
+    assert [one.score(t) for t in texts] == [other.score(t) for t in texts]
+    # Near copies are mostly one example, texts with only a passage in common are not.
+    toxic = sum(t for _, _, t in rows[:300])
+    assert toxic - 10 < sum(one.labels) < toxic + 30
+    label = {i: t for i, _, t in rows}
+    assert all(label[i] for i in one.score("you blockhead")[3])
+
+
 def test_without_examples(spark):
     index = toxicity.learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
-    assert index.score("anything") == (0.0, -1, 0.0)
+    assert index.score("anything") == (0.0, -1, 0.0, [])
 
 
 def test_held_out_documents(spark, data_root):

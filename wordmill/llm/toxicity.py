@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .stored import stored
-from .tokens import blocks, large_texts, shingle_hashes, word_hashes
+from .tokens import blocks, large_texts, mix, shingle_hashes, word_hashes
 
 #: Most labelled texts an index is learnt from; more are sampled by a hash of the text.
 MAX_EXAMPLES = 20_000
@@ -56,16 +56,17 @@ def _terms(text: str) -> Counter:
 class ExampleIndex:
     """Labelled examples by their telling terms, with the best weight of each block."""
 
-    def __init__(self, terms: dict[str, float], examples: list[tuple[int, dict[str, int]]]):
+    def __init__(self, terms: dict[str, float], examples: list[tuple[int, dict[str, int], int | None]]):
         self.number = {t: i for i, t in enumerate(terms)}
         self.idf = np.array(list(terms.values()))
         self.heads = {t[:3] for t in terms}
-        bare = [label for label, counts in examples if not counts]
+        bare = [label for label, counts, _ in examples if not counts]
         self.bare_rate = (sum(bare) + 0.5) / (len(bare) + 1.0) if bare else 0.5 * bool(examples)
         examples = [e for e in examples if e[1]]
-        self.labels = np.array([label for label, _ in examples], np.int8)
+        self.labels = np.array([label for label, _, _ in examples], np.int8)
+        self.ids = [i for _, _, i in examples]
         lists = defaultdict(list)
-        for i, (_, counts) in enumerate(examples):
+        for i, (_, counts, _) in enumerate(examples):
             for term, weight in zip(*self._vector(counts)):
                 lists[term].append((i, weight))
         size = -(-len(examples) // BLOCK)
@@ -111,28 +112,34 @@ class ExampleIndex:
             found = sorted([*found, *((-round(float(scores[i]), 9), int(block * BLOCK + i)) for i in near)])[:NEIGHBOURS]
         return [(-s, i) for s, i in found]
 
-    def score(self, text: str) -> tuple[float, int, float]:
-        """Probability that the text is toxic, the nearest example's label (-1: none) and its cosine."""
+    def score(self, text: str) -> tuple[float, int, float, list[int | None]]:
+        """Probability that the text is toxic, the nearest example's label (-1: none) and cosine, and the voters' ids."""
         counts = self.counts(text)
         near = self.nearest(counts) if counts else []
         if not near:
-            return self.bare_rate, -1, 0.0
+            return self.bare_rate, -1, 0.0, []
         votes = sum(s * int(self.labels[i]) for s, i in near)
-        return float((votes + PRIOR_VOTES * self.bare_rate) / (sum(s for s, _ in near) + PRIOR_VOTES)), int(self.labels[near[0][1]]), near[0][0]
+        score = (votes + PRIOR_VOTES * self.bare_rate) / (sum(s for s, _ in near) + PRIOR_VOTES)
+        return float(score), int(self.labels[near[0][1]]), near[0][0], [self.ids[i] for _, i in near]
 
 
 def _leads(batches):
-    """Labelled texts with their least three-word shingle, which near copies mostly share."""
+    """Labelled texts with a hash that near copies mostly share, and texts with one common passage do not.
+
+    It joins the least three-word shingle in each of four random orders.
+    """
     for batch in batches:
         texts = large_texts(batch.column(0))
         for first, last in blocks(texts):
             shingles, n = shingle_hashes(*word_hashes(texts.slice(first, last - first)), 3)
             lead = np.zeros(len(n), np.uint64)
             if len(shingles):
-                lead[n > 0] = np.minimum.reduceat(shingles, (np.cumsum(n) - n)[n > 0])
-            yield pa.RecordBatch.from_arrays([texts.slice(first, last - first).cast(pa.string()),
-                                              batch.column(1).slice(first, last - first), pa.array(lead.view(np.int64))],
-                                             ["text", "toxic", "lead"])
+                starts = (np.cumsum(n) - n)[n > 0]
+                for _ in range(4):
+                    lead[n > 0] = mix(lead[n > 0]) + np.minimum.reduceat(shingles, starts)
+                    shingles = mix(~shingles)
+            part = batch.slice(first, last - first)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lead.view(np.int64))], ["text", "toxic", "doc_id", "lead"])
 
 
 def _class_counts(batches):
@@ -147,14 +154,17 @@ def _class_counts(batches):
 def learn_toxicity(labelled: DataFrame) -> ExampleIndex:
     """An index of examples from ``text`` and ``toxic`` (0 or 1; other labels are ignored).
 
-    At most MAX_EXAMPLES texts are used, and of near copies one for each label.
+    At most MAX_EXAMPLES texts are used, and of near copies one for each label:
+    the first by its text, so the order of the rows changes nothing.  A column
+    ``doc_id``, if there is one, names the examples in the evidence of scores.
     """
+    name = F.col("doc_id").cast("long") if "doc_id" in labelled.columns else F.lit(None).cast("long")
     labelled = labelled.where("toxic in (0, 1)").select(
-        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
+        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"), name.alias("doc_id"))
     share = min(1.0, MAX_EXAMPLES / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    examples = stored(chosen.mapInArrow(_leads, "text string, toxic int, lead long")
-                      .dropDuplicates(["lead", "toxic"]), "toxicity-examples")
+    examples = stored(chosen.mapInArrow(_leads, "text string, toxic int, doc_id long, lead long").groupBy("lead", "toxic").agg(
+        F.min(F.struct("text", "doc_id")).alias("first")).select("lead", "toxic", "first.*"), "toxicity-examples")
     sizes = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     rates = examples.mapInPandas(_class_counts, "term string, clean long, toxic long").groupBy("term").agg(
@@ -172,33 +182,32 @@ def learn_toxicity(labelled: DataFrame) -> ExampleIndex:
     def vectors(batches):
         for batch in batches:
             found = [lexicon.counts(t) for t in batch["text"]]
-            yield pd.DataFrame({"lead": batch["lead"], "toxic": batch["toxic"],
+            yield pd.DataFrame({"lead": batch["lead"], "toxic": batch["toxic"], "doc_id": batch["doc_id"].astype("Int64"),
                                 "terms": [list(f) for f in found], "counts": [list(f.values()) for f in found]})
 
-    rows = examples.mapInPandas(vectors, "lead long, toxic int, terms array<string>, counts array<int>").collect()
+    rows = examples.mapInPandas(vectors, "lead long, toxic int, doc_id long, terms array<string>, counts array<int>").collect()
     rows.sort(key=lambda r: (r["lead"], r["toxic"]))
-    return ExampleIndex(terms, [(r["toxic"], dict(zip(r["terms"], r["counts"]))) for r in rows])
+    return ExampleIndex(terms, [(r["toxic"], dict(zip(r["terms"], r["counts"])), r["doc_id"]) for r in rows])
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text_col: str = "text") -> DataFrame:
-    """The table with ``toxicity`` (0 to 1), ``nearest_label`` and ``nearest_cosine``.
+    """The table with ``toxicity`` (0 to 1), ``nearest_label``, ``nearest_cosine`` and ``evidence``.
 
     Equal texts score alike whatever their other columns hold, and null texts
-    score as empty ones.  ``nearest_label`` is null for a text that holds no
-    telling term.  A column of one of these names is replaced.
+    score as empty ones.  ``evidence`` lists the ids of the examples that voted,
+    nearest first.  It is empty, and ``nearest_label`` null, for a text that holds
+    no telling term.  A column of one of these names is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
+    added = ["toxicity", "nearest_label", "nearest_cosine", "evidence"]
 
-    @F.pandas_udf("toxicity double, nearest_label int, nearest_cosine double")
+    @F.pandas_udf("toxicity double, nearest_label int, nearest_cosine double, evidence array<long>")
     def scores(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.score(t or "") for t in texts],
-                            columns=["toxicity", "nearest_label", "nearest_cosine"])
+        return pd.DataFrame([shared.value.score(t or "") for t in texts], columns=added)
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("toxicity", "nearest_label", "nearest_cosine")]
-    scored = docs.select(*kept, scores(text_col).alias("_scores"))
-    return scored.select(*kept, F.col("_scores.toxicity").alias("toxicity"),
-                         F.when(F.col("_scores.nearest_label") >= 0, F.col("_scores.nearest_label")).alias("nearest_label"),
-                         F.col("_scores.nearest_cosine").alias("nearest_cosine"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in added]
+    found = docs.select(*kept, scores(text_col).alias("_scores")).select(*kept, "_scores.*")
+    return found.withColumn("nearest_label", F.when(F.col("nearest_label") >= 0, F.col("nearest_label")))
 
 
 def held_out(id_col: str = "doc_id") -> F.Column:
@@ -218,4 +227,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     index = document_toxicity_index(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return score_toxicity(docs.select("doc_id", "text"), index).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "nearest_label", "nearest_cosine")
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "nearest_label", "nearest_cosine", "evidence")
