@@ -54,7 +54,7 @@ def test_row_order_changes_no_score(spark):
     assert [one.score(t) for t in texts] == [other.score(t) for t in texts]
     # Near copies are mostly one example, texts with only a passage in common are not.
     toxic = sum(t for _, _, t in rows[:300])
-    assert toxic - 10 < sum(one.labels) < toxic + 30
+    assert toxic - 10 < int(one.labels.sum()) < toxic + 30
     label = {i: t for i, _, t in rows}
     assert all(label[i] for i in one.score("you blockhead")[3])
 
