@@ -74,6 +74,9 @@ TWEET_COLUMNS = {
     "hashtags": ("entities.hashtags",),
     "mention_ids": ("entities.user_mentions",),
     "urls": ("entities.urls",),
+    "hashtag_entries": ("entities.hashtags",),
+    "mention_entries": ("entities.user_mentions",),
+    "url_entries": ("entities.urls",),
     "in_reply_to_status_id": ("in_reply_to_status_id",),
     "in_reply_to_user_id": ("in_reply_to_user_id",),
     "coordinates": ("coordinates",),
@@ -147,6 +150,8 @@ def _derive(t: Column, name: str) -> Column:
     if name == "urls":
         urls = F.filter(F.transform(t["entities"]["urls"], lambda u: u["expanded_url"]), lambda x: x.isNotNull())
         return F.coalesce(urls, F.array().cast("array<string>"))
+    if name.endswith("_entries"):
+        return t[TWEET_COLUMNS[name][0].split(".")[0]][TWEET_COLUMNS[name][0].split(".")[1]]
     if name == "retweeted_id":
         return t["retweeted_status"]["id"]
     if name == "is_retweet":

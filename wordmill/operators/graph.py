@@ -90,6 +90,24 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     return found.unionByName(alone)
 
 
+def distances(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """``id, steps``: the least number of edges from ``start`` (column ``id``) to every node it reaches.
+
+    ``edges`` has ``src, dst`` (treated as undirected).  Each round moves one step
+    on from the nodes found last, so every edge is followed once from each end.
+    """
+    ends = edges.where(F.col("src") != F.col("dst"))
+    ends = cut_lineage(ends.select("src", "dst").unionByName(ends.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    last = found = cut_lineage(start.select("id", F.lit(0).alias("steps")).distinct())
+    steps = 0
+    while last.limit(1).count():
+        steps += 1
+        reached = ends.join(last.select(F.col("id").alias("src")), "src").select(F.col("dst").alias("id")).distinct()
+        last = cut_lineage(reached.join(found.select("id"), "id", "left_anti").select("id", F.lit(steps).alias("steps")))
+        found = found.unionByName(last)
+    return found
+
+
 def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """``id, rank`` by power iteration; ranks sum to 1.
 

@@ -189,3 +189,15 @@ SELECT call, succeeded, CASE WHEN succeeded THEN words ELSE 0 END AS words, CASE
 FROM t, (VALUES ('arguments', true), ('environment', true), ('no_input', false), ('no_output', false),
                 ('output_exists', false), ('output_is_input', false)) AS calls(call, succeeded)
 """
+
+SPELLING_SUGGESTIONS_SQL = """
+WITH words AS (
+  SELECT word, count(*) AS cnt
+  FROM (SELECT unnest(list_transform(regexp_extract_all(value, '[A-Za-z]{3,}'), lambda w: lower(w))) AS word FROM text_lines)
+  GROUP BY word
+)
+SELECT a.word, a.cnt, arg_min(b.word, (-b.cnt, b.word)) AS suggestion, max(b.cnt) AS suggestion_cnt
+FROM words a JOIN words b ON b.cnt >= 100 * a.cnt
+WHERE abs(length(a.word) - length(b.word)) <= 1 AND damerau_levenshtein(a.word, b.word) = 1
+GROUP BY a.word, a.cnt
+"""

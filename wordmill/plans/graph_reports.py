@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.tweets import tweets
-from ..operators.graph import communities, connected_components, cut_lineage, pagerank, root_pointers
+from ..operators.graph import communities, connected_components, cut_lineage, distances, pagerank, root_pointers
 from ..sources.tables import table
 from .tweet_reports import mention_rows
 
@@ -75,6 +75,21 @@ def mention_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return mention_ranks(_lines(spark, data_dir))
 
 
+def account_distances(lines: DataFrame) -> DataFrame:
+    """user_id, steps: contacts from the most mentioned account to each account that it is connected with.
+
+    Accounts are in contact if one mentions the other.  The start is the account that
+    the most tweets of others mention, ties by the smallest id.
+    """
+    m = cut_lineage(mention_rows(lines).where(F.col("src") != F.col("dst")).select("src", "dst"))
+    start = m.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "id").limit(1)
+    return distances(m, start).withColumnRenamed("id", "user_id")
+
+
+def mention_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return account_distances(_lines(spark, data_dir))
+
+
 def account_communities(lines: DataFrame) -> DataFrame:
     """user_id, community, members, inner_share: groups of accounts that mention each other.
 

@@ -243,3 +243,21 @@ SELECT file_path, count(*) AS n_lines, CAST(sum(octet_length(encode(value)) + 1)
 FROM tweet_lines WHERE NOT regexp_matches(substr(file_path, length('/data/tweets/') + 1), '(^|/)[_.]')
 GROUP BY file_path
 """
+
+TWEET_TABLES_SQL = DISTINCT_TWEETS_SQL + """
+, entries AS (
+  SELECT table_name, tweet_id, entry FROM (
+    SELECT 'hashtags' AS table_name, tweet_id, unnest(json_extract(j, '$.entities.hashtags[*]')) AS entry FROM tweets
+    UNION ALL SELECT 'mentions', tweet_id, unnest(json_extract(j, '$.entities.user_mentions[*]')) FROM tweets
+    UNION ALL SELECT 'links', tweet_id, unnest(json_extract(j, '$.entities.urls[*]')) FROM tweets)
+  WHERE json_type(entry) = 'OBJECT'
+), named AS (SELECT unnest(['hashtags', 'mentions', 'links']) AS table_name)
+SELECT 'tweets' AS table_name, count(*) AS n_rows, count(*) AS tweets, 0 AS unmatched FROM tweets
+UNION ALL SELECT 'accounts', count(DISTINCT user_id), count(*), 0 FROM tweets
+UNION ALL
+SELECT n.table_name, count(e.tweet_id), count(DISTINCT e.tweet_id),
+       count(e.tweet_id) FILTER (n.table_name = 'mentions' AND u.user_id IS NULL)
+FROM named n LEFT JOIN entries e ON e.table_name = n.table_name
+LEFT JOIN (SELECT DISTINCT user_id FROM tweets) u ON u.user_id = TRY_CAST(json_extract_string(e.entry, '$.id') AS BIGINT)
+GROUP BY n.table_name
+"""
