@@ -144,3 +144,14 @@ SELECT run, previous_run, count(*) FILTER (WHERE cnt_before IS NULL) AS added, c
        count(*) FILTER (WHERE cnt <> cnt_before) AS changed, count(*) FILTER (WHERE cnt = cnt_before) AS unchanged
 FROM keys JOIN runs USING (run) GROUP BY ALL
 """
+
+CLEAN_RUNS_SQL = JAVA_HASH_SQL + """
+, records AS (
+  SELECT DISTINCT source_path, record_no, key, value, string_split(source_path, '/part-r-')[1] AS run
+  FROM kv_records WHERE NOT regexp_matches(source_path, '/[_.]') AND contains(source_path, '/part-r-')
+), runs AS (SELECT run, count(DISTINCT source_path) AS n FROM records GROUP BY run),
+totals AS (SELECT run, key, sum(value) AS total FROM records GROUP BY run, key),
+placed AS (SELECT run, key, total, ((java_hash % n) + n) % n AS shard FROM totals JOIN runs USING (run) JOIN hashed USING (key))
+SELECT run, key, CAST(shard AS INTEGER) AS shard, row_number() OVER (PARTITION BY run, shard ORDER BY encode(key)) - 1 AS pos, CAST(total AS BIGINT) AS total
+FROM placed
+"""

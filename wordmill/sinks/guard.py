@@ -39,17 +39,30 @@ def refuse_input_overwrite(df: DataFrame, path: str) -> None:
             raise OverwritesInputError(f"refusing to write {path}: it holds the input file {f}")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
+def read_bytes(spark: SparkSession, pattern: str, start: int, length: int) -> bytes:
+    """``length`` bytes from ``start`` of the one file that ``pattern`` names."""
+    fs, jpath = file_system(spark, pattern)
+    (found,) = fs.globStatus(jpath)
+    stream = fs.open(found.getPath())
+    try:
+        stream.seek(start)
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream, length))
+    finally:
+        stream.close()
+
+
 def beside(path: str, name: str) -> str:
     """A new path next to ``path`` that tree readers skip."""
     parent, _, last = path.rstrip("/").rpartition("/")
@@ -62,7 +75,7 @@ def put_in_place(spark: SparkSession, written: str, path: str) -> str | None:
     An output that is there already is moved aside, never deleted, and its new
     path is returned.
     """
-    fs, target = _fs(spark, path)
+    fs, target = file_system(spark, path)
     new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     aside = None
     if fs.exists(target):
