@@ -26,3 +26,14 @@ GROUP BY 1
 """
 
 STREAM_LIVE_TWEETS_SQL = "SELECT tweet_id, user_id FROM (" + APPLY_DELETE_NOTICES_SQL + ")"
+
+STREAM_REPLY_MATCHES_SQL = DISTINCT_TWEETS_SQL + """
+, copies AS (
+  SELECT tweet_id, CAST(received_at AS TIMESTAMP) AS received_at, TRY_CAST(json_extract_string(j, '$.in_reply_to_status_id') AS BIGINT) AS answers
+  FROM ranked
+)
+SELECT r.tweet_id AS reply_id, a.tweet_id AS answered_id, min(greatest(r.received_at, a.received_at)) AS matched_at
+FROM copies r JOIN copies a ON a.tweet_id = r.answers AND a.tweet_id <> r.tweet_id
+WHERE abs(epoch_us(r.received_at) - epoch_us(a.received_at)) <= 86400000000
+GROUP BY ALL
+"""
