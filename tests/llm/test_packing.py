@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from wordmill.llm.packing import byte_bpe, pack_documents, plan_packing, token_ids
+from wordmill.llm.packing import _best_fit, byte_bpe, pack_documents, plan_packing, token_ids
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -27,6 +27,14 @@ def test_plan_uses_every_piece_once(seed):
     assert sequences <= 1.01 * least + 1
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_patterns_are_used_and_cost_no_sequence(seed):
+    counts = np.bincount(np.random.default_rng(seed).integers(1, 257, 3000), minlength=257)
+    plan, plain = plan_packing(counts, 256), _best_fit(counts, 256)
+    assert sum(plan[0][0]) == 256 and plan != plain
+    assert sum(n for _, n in plan) <= sum(n for _, n in plain)
+
+
 def test_encoder_gives_the_ids_of_the_file():
     texts = ["", "Hello  world\n\n\tit's  ", "é ñ 漢字 🙂\x00\x7f", "<|endoftext|> a<|endoftext|>", " " * 50, "a" * 3000, "x1y22 \r\n ."]
     other, own = Tokenizer.from_file(FILE), byte_bpe(FILE)

@@ -119,16 +119,20 @@ def _best_fit(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
 def plan_packing(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
     """(lengths, repeats) of the sequences that hold ``counts[n]`` pieces of each length ``n`` up to ``size``.
 
-    A few long pieces can leave residuals that pack badly, so the patterns are
-    only used as far as they save sequences over best fit alone.
+    Patterns can take the short pieces that the long ones left over would need, so the
+    repeats are rounded from several shares of their fit.  If each of these plans takes
+    more sequences than best fit alone would, plans with fewer patterns are tried too.
+    All pieces are packed best-fit only where no pattern repeats even once.
     """
     counts = np.asarray(counts, np.int64)
     patterns = _patterns(counts, size)
-    plans = [_best_fit(counts, size)]
     repeats = _repeats(patterns, counts.astype(float)) if len(patterns) else np.zeros(0)
-    for share in (1.0, 0.9, 0.7, 0.4) if len(patterns) else ():
+    order = np.argsort(-repeats, kind="stable")
+    sequences = lambda plan: sum(n for _, n in plan)
+
+    def rounded(share: float, chosen: np.ndarray) -> list[tuple[list[int], int]]:
         left, plan = counts.copy(), []
-        for i in np.argsort(-repeats, kind="stable"):
+        for i in chosen:
             if share * repeats[i] < 1:
                 break
             lengths, times = np.unique(patterns[i][patterns[i] > 0], return_counts=True)
@@ -136,8 +140,14 @@ def plan_packing(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
             if n:
                 left[lengths] -= n * times
                 plan.append((patterns[i][patterns[i] > 0].tolist(), n))
-        plans.append(plan + _best_fit(left, size))
-    return min(reversed(plans), key=lambda plan: sum(n for _, n in plan))
+        return plan + _best_fit(left, size) if plan else []
+
+    plain = _best_fit(counts, size)
+    plans = [plan for share in (0.4, 0.7, 0.9, 1.0) if (plan := rounded(share, order))]
+    if plans and min(map(sequences, plans)) > sequences(plain):
+        fewer = [order[:16], order[:4], *order[:16, None]]
+        plans += [plan for chosen in fewer for share in (0.05, 0.4, 1.0) if (plan := rounded(share, chosen))]
+    return min(reversed(plans), key=sequences) if plans else plain
 
 
 def _pieces(tokenizer: str, size: int):
