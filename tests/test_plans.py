@@ -75,3 +75,14 @@ def test_line_offsets_shuffle_no_lines(spark, scratch):
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_word_counts_keep_only_words_in_memory(spark):
+    from wordmill.plans.tweet_reports import count_lower_words
+
+    texts = ["Rain rain fell", "rain", "", "fell Fell FELL"]
+    rows = [(i, f'{{"id": {i}, "user": {{"id": 1}}, "text": "{t}"}}') for i, t in enumerate(texts)]
+    counts = count_lower_words(spark.createDataFrame(rows, "line_id long, value string"))
+    assert sorted(map(tuple, counts.collect())) == [("fell", 4, 2), ("rain", 3, 2)]
+    grouped = [line for line in _plan(counts).splitlines() if "Aggregate(keys=" in line]
+    assert grouped and not any("tweet_id" in line.split("functions=")[0] for line in grouped)

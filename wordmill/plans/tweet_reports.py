@@ -275,13 +275,13 @@ def tweet_words(lines: DataFrame, extra=()) -> DataFrame:
 def count_lower_words(lines: DataFrame) -> DataFrame:
     """word, cnt = occurrences, tweets = distinct tweets containing it.
 
-    Counting per (tweet, word) first needs no shuffle: the de-duplicated
-    tweets are already partitioned by tweet id.  The second aggregate then
-    sums and counts per word, with no row expansion for the distinct count.
+    Each tweet's words are sorted, so that a word's first occurrence in its tweet is
+    known without grouping by tweet: a task keeps counts of its words only.
     """
-    w = tweet_words(lines)
-    per = w.groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("n"))
-    return per.groupBy("word").agg(F.sum("n").cast("bigint").alias("cnt"), F.count(F.lit(1)).alias("tweets"))
+    t = tweets(lines, ["text"]).select(F.array_sort(words("text", lower=True)).alias("ws"))
+    w = t.select(F.inline(F.arrays_zip(F.col("ws").alias("word"), F.concat(F.array(F.lit("")), "ws").alias("before"))))
+    w = w.where(F.col("word").isNotNull())
+    return w.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"), F.count_if(F.col("word") != F.col("before")).alias("tweets"))
 
 
 def lowercase_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
