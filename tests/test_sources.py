@@ -99,6 +99,22 @@ def test_record_numbers_of_files_read_in_many_splits(spark, scratch):
         assert mine == [(i, k, v) for i, (k, v) in enumerate(expected)]
 
 
+def test_small_record_files_share_tasks_and_are_read_once(spark, scratch):
+    rows = [(f"k{i:03d}", i) for i in range(200)]
+    write_sequence_file(spark.createDataFrame(rows, "key string, value int").repartition(40), f"{scratch}/many")
+    records = read_sequence_file(spark, f"{scratch}/many")
+    assert records.rdd.getNumPartitions() < 20
+    assert sorted(map(tuple, records.collect())) == rows
+    numbered = read_sequence_records(spark, f"{scratch}/many")
+    assert "Join" not in numbered._jdf.queryExecution().toString()
+    found = numbered.collect()
+    assert sorted((r.key, r.value) for r in found) == rows
+    by_file = {}
+    for r in found:
+        by_file.setdefault(r.source_path, []).append(r.record_no)
+    assert all(sorted(numbers) == list(range(len(numbers))) for numbers in by_file.values())
+
+
 def test_overwriting_record_input_is_refused(spark, scratch):
     from wordmill.sinks.guard import OverwritesInputError
 

@@ -5,25 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.graph import cut_lineage
 from ..operators.side import bounded_broadcast
 
 TEXT = "org.apache.hadoop.io.Text"
 INT = "org.apache.hadoop.io.IntWritable"
 LONG = "org.apache.hadoop.io.LongWritable"
 
+_INPUT = "org.apache.hadoop.mapreduce.lib.input."
 _RECURSIVE = {"mapreduce.input.fileinputformat.input.dir.recursive": "true"}
+_LISTING = {"mapreduce.input.fileinputformat.list-status.num-threads": "16"}
+_MOST_PER_TASK = "mapreduce.input.fileinputformat.split.maxsize"
 
 
 def read_sequence_file(spark: SparkSession, path: str, key_class: str = TEXT, value_class: str = INT,
-                       schema: str = "key string, value int", recursive: bool = False) -> DataFrame:
+                       schema: str = "key string, value int", recursive: bool = False, by_file: bool = False) -> DataFrame:
     """Records of SequenceFiles at ``path`` as rows of ``schema``.
 
     With ``recursive`` the Hadoop input lists nested folders; it skips every
-    file or folder whose name starts with ``_`` or ``.`` at any level.
+    file or folder whose name starts with ``_`` or ``.`` at any level.  A task
+    reads many small files, or with ``by_file`` only one, whose name
+    ``input_file_name()`` then tells.
     """
     sc = spark.sparkContext
-    rdd = sc.newAPIHadoopFile(path, "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat",
-                              key_class, value_class, conf=_RECURSIVE if recursive else None)
+    conf = _LISTING | (_RECURSIVE if recursive else {})
+    if not by_file:
+        conf[_MOST_PER_TASK] = sc._jsc.hadoopConfiguration().get(_MOST_PER_TASK) or str(32 << 20)
+    rdd = sc.newAPIHadoopFile(path, _INPUT + ("SequenceFileInputFormat" if by_file else "CombineSequenceFileInputFormat"),
+                              key_class, value_class, conf=conf)
     records = spark.createDataFrame(rdd, schema)
     # A DataFrame built from an RDD reports no input files, which would hide
     # them from the sinks' guard against overwriting a job's own input.  A
@@ -41,14 +50,19 @@ def read_sequence_records(spark: SparkSession, root: str) -> DataFrame:
     """``source_path, record_no, key, value`` of every record file below ``root``.
 
     Files with a path segment below ``root`` starting with ``_`` or ``.`` are
-    skipped.  Each task numbers the records of its file split; a first pass
-    counts the records of the splits before it.
+    skipped.  Each task numbers the records of its file split.  Where a file is
+    long enough to be split, a first pass counts the records of earlier splits.
     """
     # A task reads one split, and the lower 33 bits of this id number its rows.
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    records = read_sequence_file(spark, root, recursive=True).select(
+    records = read_sequence_file(spark, root, recursive=True, by_file=True).select(
         F.input_file_name().alias("source_path"), F.input_file_block_start().alias("split"), row.alias("row"), "key", "value")
-    sizes = records.groupBy("source_path", "split").agg(F.count(F.lit(1)).alias("n"))
+    # Hadoop never cuts these files into splits shorter than this.
+    shortest = spark.sparkContext._jvm.org.apache.hadoop.io.SequenceFile.SYNC_INTERVAL
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    if files.where(F.col("length") > shortest).select("length").isEmpty():
+        return records.select("source_path", F.col("row").alias("record_no"), "key", "value")
+    sizes = cut_lineage(records.groupBy("source_path", "split").agg(F.count(F.lit(1)).alias("n")))
     earlier = Window.partitionBy("source_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("source_path", "split", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     return records.join(bounded_broadcast(starts), ["source_path", "split"]).select(
