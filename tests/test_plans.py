@@ -86,3 +86,12 @@ def test_word_counts_keep_only_words_in_memory(spark):
     assert sorted(map(tuple, counts.collect())) == [("fell", 4, 2), ("rain", 3, 2)]
     grouped = [line for line in _plan(counts).splitlines() if "Aggregate(keys=" in line]
     assert grouped and not any("tweet_id" in line.split("functions=")[0] for line in grouped)
+
+
+def test_words_of_a_set_move_once(spark):
+    from wordmill.plans.sketch_reports import _shared_keys
+
+    sets = spark.createDataFrame([(1, "aaa bbb ccc ddd eee"), (2, "aaa bbb ccc ddd eee fff")], "set_id long, ws string")
+    keys = _shared_keys(sets, 0.8, 5)
+    assert _plan(keys).count("Exchange hashpartitioning") == 1
+    assert keys.groupBy("key").count().where("count > 1").count() > 0
