@@ -95,3 +95,19 @@ def test_words_of_a_set_move_once(spark):
     keys = _shared_keys(sets, 0.8, 5)
     assert _plan(keys).count("Exchange hashpartitioning") == 1
     assert keys.groupBy("key").count().where("count > 1").count() > 0
+
+
+def test_similar_sets_are_not_sent_to_every_task(spark):
+    from wordmill.plans.sketch_reports import _similar_sets
+
+    sets = spark.createDataFrame([(1, "aaa bbb ccc ddd eee"), (2, "aaa bbb ccc ddd eee fff"), (3, "ggg hhh iii jjj kkk")],
+                                 "set_id long, ws string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        similar = _similar_sets(sets, 0.8, 5)
+        # The list of common words is the only one.
+        assert not [line for line in _plan(similar).splitlines() if "BroadcastHashJoin" in line and "word" not in line]
+        assert [tuple(r) for r in similar.collect()] == [(1, 2, 5 / 6)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
