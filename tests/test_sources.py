@@ -174,3 +174,21 @@ def test_offsets_of_files_read_in_many_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert [r for r in got if r not in expected] == []
     assert got == expected
+
+
+def test_record_files_share_tasks_though_each_record_tells_its_file(spark, scratch):
+    rows = [("é" * 100 if i % 7 == 0 else f"k{i:03d}", i - 100) for i in range(400)]
+    df = spark.createDataFrame(rows, "key string, value int")
+    write_sequence_file(df.repartition(60), f"{scratch}/runs/a b,c/plain")
+    before = read_sequence_records(spark, f"{scratch}/runs")
+    assert before.rdd.getNumPartitions() < 20
+    assert sorted((r.key, r.value) for r in before.collect()) == sorted(rows)
+    # Compressed files stand beside them.
+    df.coalesce(1).rdd.map(tuple).saveAsNewAPIHadoopFile(
+        f"{scratch}/runs/a b,c/packed", "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        "org.apache.hadoop.io.Text", "org.apache.hadoop.io.IntWritable",
+        conf={"mapreduce.output.fileoutputformat.compress": "true", "mapreduce.output.fileoutputformat.compress.type": "BLOCK"})
+    found = read_sequence_records(spark, f"{scratch}/runs").collect()
+    assert sorted((r.key, r.value) for r in found) == sorted(rows + rows)
+    packed = sorted((r.record_no, r.key, r.value) for r in found if "/packed/" in r.source_path)
+    assert packed == [(i, *row) for i, row in enumerate(rows)]
