@@ -1,5 +1,7 @@
 """Topics learnt from made-up tweets about two subjects."""
 
+import numpy as np
+
 from wordmill.plans import topics
 
 
@@ -23,3 +25,15 @@ def test_strongest_terms_are_words_of_one_subject(spark):
     for r in topics.topic_terms(_lines(spark), k=2, n_terms=4).collect():
         terms.setdefault(r.topic, set()).add(r.term)
     assert sorted(map(sorted, terms.values())) == [["anchor", "harbour", "sailor", "vessel"], ["butter", "flour", "oven", "pastry"]]
+
+
+def test_texts_are_inferred_together_as_if_alone():
+    rng = np.random.default_rng(3)
+    sizes = rng.integers(1, 12, 50)
+    beta, weights, alpha = rng.random((sizes.sum(), 3)) ** 6, rng.random(sizes.sum()) * 4, np.array([0.2, 0.5, 0.1])
+    ends = np.cumsum(sizes)
+    alone = [topics._mixtures(beta[e - n:e], alpha, weights[e - n:e], sizes[i:i + 1])[0] for i, (n, e) in enumerate(zip(sizes, ends))]
+    together = topics._mixtures(beta, alpha, weights, sizes)
+    # A settled text may be followed a little further while others still move.
+    assert np.allclose(together, alone, atol=0.05)
+    assert np.allclose(together.sum(axis=1) - alpha.sum(), np.add.reduceat(weights, ends - sizes))
