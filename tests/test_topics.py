@@ -37,3 +37,8 @@ def test_texts_are_inferred_together_as_if_alone():
     # A settled text may be followed a little further while others still move.
     assert np.allclose(together, alone, atol=0.05)
     assert np.allclose(together.sum(axis=1) - alpha.sum(), np.add.reduceat(weights, ends - sizes))
+
+
+def test_tweets_without_words_have_no_terms(spark):
+    lines = spark.createDataFrame([(i, f'{{"id": {i}, "user": {{"id": 1}}, "text": ""}}') for i in range(3)], "line_id long, value string")
+    assert topics.topic_terms(lines, k=2).collect() == []
