@@ -62,3 +62,10 @@ def test_account_communities_share_of_inner_mentions(spark):
     rows = account_communities(spark.createDataFrame(lines + lines[:2], "line_id long, value string")).collect()
     assert sorted((r.user_id, r.community, r.members) for r in rows) == [(i, 1 if i < 4 else 4, 3) for i in range(1, 7)]
     assert {round(r.inner_share, 4) for r in rows} == {round(12 / 13, 4)}
+
+
+def test_tables_joined_in_every_round_stay_out_of_the_driver(spark):
+    found = communities(spark.createDataFrame([(1, 2, 5), (3, 4, 5), (2, 3, 1)], "src long, dst long, weight long"))
+    assert len(found.collect()) == 4
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan.split("Initial Plan")[0]

@@ -25,6 +25,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    """An inner join that never broadcasts.
+
+    A broadcast table passes through the driver.  Where the same tables are joined
+    in round after round, that adds up to many times the graph.
+    """
+    return left.join(right.hint("merge"), on)
+
+
 def root_pointers(nodes: DataFrame) -> DataFrame:
     """Roots of a forest by pointer jumping: ``id, root, depth``.
 
@@ -146,16 +155,17 @@ def _settled(links: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
     move only if it fell one way, and only to a community for which it fell the other
     way.  Otherwise two nodes that want to join each other would swap for ever.
     """
-    links = cut_lineage(links.join(nodes.select(F.col("id").alias("src"), "degree"), "src"))
+    links = cut_lineage(shuffle_join(links, nodes.select(F.col("id").alias("src"), "degree"), "src"))
     state = cut_lineage(nodes.withColumn("community", F.col("id")))
     best, best_score, waited, turn = state, float("-inf"), 0, 0
     while True:
         sizes = state.groupBy("community").agg(F.sum("degree").alias("size"))
-        near = links.join(state.select(F.col("id").alias("dst"), "community"), "dst").select(
+        near = shuffle_join(links, state.select(F.col("id").alias("dst"), "community"), "dst").select(
             F.col("src").alias("id"), "community", "weight", "degree", F.lit(0.0).alias("loop"), F.lit(False).alias("home"))
         near = near.unionByName(state.withColumns({"weight": F.lit(0.0), "home": F.lit(True)}))
-        near = near.groupBy("id", "community").agg(F.sum("weight").alias("near"), F.max("degree").alias("degree"),
-                                                   F.max("loop").alias("loop"), F.max("home").alias("home")).join(sizes, "community")
+        near = shuffle_join(near.groupBy("id", "community").agg(
+            F.sum("weight").alias("near"), F.max("degree").alias("degree"),
+            F.max("loop").alias("loop"), F.max("home").alias("home")), sizes, "community")
         # Rounded, so that equal choices stay equal in whatever order links were added up.
         others = F.col("size") - F.when(F.col("home"), F.col("degree")).otherwise(0.0)
         worth = F.round(F.col("near") - F.col("degree") * others / total, 9)
@@ -206,10 +216,10 @@ def communities(edges: DataFrame) -> DataFrame:
             break
         count = left
         to = joined.select(F.col("id").alias("community"), F.col("community").alias("to"))
-        members = cut_lineage(members.join(to, "community").select("id", F.col("to").alias("community")))
+        members = cut_lineage(shuffle_join(members, to, "community").select("id", F.col("to").alias("community")))
         for end in ("src", "dst"):
-            ends = ends.join(joined.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("community", end)
+            ends = shuffle_join(ends, joined.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("community", end)
         ends = cut_lineage(ends.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(
             F.sum("weight").alias("weight")))
     names = members.groupBy("community").agg(F.min("id").alias("least"))
-    return members.join(names, "community").select("id", F.col("least").alias("community"))
+    return shuffle_join(members, names, "community").select("id", F.col("least").alias("community"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.tweets import tweets
-from ..operators.graph import communities, connected_components, cut_lineage, distances, pagerank, root_pointers
+from ..operators.graph import communities, connected_components, cut_lineage, distances, pagerank, root_pointers, shuffle_join
 from ..sources.tables import table
 from .tweet_reports import mention_rows
 
@@ -103,12 +103,12 @@ def account_communities(lines: DataFrame) -> DataFrame:
     found = cut_lineage(communities(edges))
     within = edges
     for end in ("src", "dst"):
-        within = within.join(found.select(F.col("id").alias(end), F.col("community").alias(f"{end}_community")), end)
+        within = shuffle_join(within, found.select(F.col("id").alias(end), F.col("community").alias(f"{end}_community")), end)
     sides = within.select(F.explode(F.array("src_community", "dst_community")).alias("community"), "weight",
                           (F.col("src_community") == F.col("dst_community")).alias("inner"))
     shares = sides.groupBy("community").agg((F.sum(F.when(F.col("inner"), F.col("weight")).otherwise(0)) / F.sum("weight")).alias("inner_share"))
     sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("members"))
-    return found.join(sizes.join(shares, "community"), "community").select(
+    return shuffle_join(found, shuffle_join(sizes, shares, "community"), "community").select(
         F.col("id").alias("user_id"), "community", "members", "inner_share")
 
 
