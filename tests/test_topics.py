@@ -39,6 +39,23 @@ def test_texts_are_inferred_together_as_if_alone():
     assert np.allclose(together.sum(axis=1) - alpha.sum(), np.add.reduceat(weights, ends - sizes))
 
 
+def test_exponential_of_digamma():
+    # digamma(1) and digamma(1/2) from Euler's constant, others by digamma(x + 1) = digamma(x) + 1/x.
+    euler = 0.5772156649015329
+    known = {0.5: -euler - 2 * np.log(2), 1.0: -euler, 1.5: 2 - euler - 2 * np.log(2), 4.0: 11 / 6 - euler}
+    got = topics._exp_digamma(np.array(list(known), np.float32))
+    assert got.dtype == np.float32
+    assert np.allclose(got, np.exp(list(known.values())), rtol=3e-6)
+
+
+def test_one_very_long_text_among_short_ones():
+    """Short texts aren't filled up to the size of the long one, which would take 40 GB here."""
+    sizes = np.array([2] * 40_000 + [120_000])
+    beta, weights = np.tile([[0.9, 0.1], [0.8, 0.3]], (sizes.sum() // 2, 1)), np.ones(sizes.sum())
+    found = topics._mixtures(beta, np.array([0.5, 0.5]), weights, sizes)
+    assert np.allclose(found.sum(axis=1), sizes + 1, rtol=1e-3)
+
+
 def test_tweets_without_words_have_no_terms(spark):
     lines = spark.createDataFrame([(i, f'{{"id": {i}, "user": {{"id": 1}}, "text": ""}}') for i in range(3)], "line_id long, value string")
     assert topics.topic_terms(lines, k=2).collect() == []

@@ -27,6 +27,8 @@ from ..operators.graph import cut_lineage
 from ..sources.tables import table
 
 N_FEATURES = 1 << 17
+#: Features of texts that are followed together, gaps after shorter texts included.
+BLOCK_CELLS = 32_000
 
 
 def _digamma(x, derivative: bool = False):
@@ -44,24 +46,47 @@ def _log_mean(gamma):
     return _digamma(gamma) - _digamma(gamma.sum(axis=1, keepdims=True))
 
 
+def _exp_digamma(x):
+    """The exponential of the digamma function for x > 0, to single precision."""
+    y = x + 3
+    s = 1 / (y * y)
+    shift = (3 * x * (x + 2) + 2) / (x * (x + 1) * (x + 2))
+    return y * np.exp(-0.5 / y - s * (1 / 12 - s * (1 / 120 - s / 252)) - shift)
+
+
 def _mixtures(beta, alpha, weights, sizes):
     """Dirichlet parameters of the topics of texts that hold ``sizes`` features each.
 
-    ``beta`` has a row for each feature of each text.  A text is left alone as soon
-    as its parameters settle.
+    ``beta`` has a row for each feature of each text.  Texts of like size are followed
+    together in blocks that fit a processor's cache.  When half of a block has settled,
+    the others are dealt into new blocks.
     """
-    found = np.empty((len(sizes), len(alpha)))
-    texts, gamma = np.arange(len(sizes)), np.ones((len(sizes), len(alpha)))
-    while len(texts):
-        theta = np.exp(_log_mean(gamma))
-        shares = weights / (np.einsum("ij,ij->i", np.repeat(theta, sizes, axis=0), beta) + 1e-100)
-        new = alpha + theta * np.add.reduceat(beta * shares[:, None], np.cumsum(sizes) - sizes)
-        moving = np.abs(new - gamma).mean(axis=1) > 1e-3
-        found[texts], gamma = new, new
-        if moving.mean() < 0.8:
-            rows = np.repeat(moving, sizes)
-            texts, gamma, sizes, beta, weights = texts[moving], gamma[moving], sizes[moving], beta[rows], weights[rows]
-    return found
+    beta, weights, prior = beta.astype(np.float32), weights.astype(np.float32), alpha.astype(np.float32)[:, None]
+    starts = np.cumsum(sizes) - sizes
+    found = np.ones((len(alpha), len(sizes)), np.float32)
+    left = np.argsort(-sizes, kind="stable")
+    while len(left):
+        first, moved = 0, []
+        while first < len(left):
+            longest = sizes[left[first]]
+            texts = left[first:first + max(BLOCK_CELLS // longest, 1)]
+            first += len(texts)
+            place = np.arange(longest)[:, None]
+            filled = place < sizes[texts]
+            at = np.where(filled, starts[texts] + place, 0)
+            own, amounts = np.ascontiguousarray(beta[at].transpose(2, 0, 1)), np.where(filled, weights[at], np.float32(0))
+            gamma, moving = found[:, texts], np.ones(len(texts), bool)
+            while 2 * np.count_nonzero(moving) > len(texts):
+                theta = _exp_digamma(gamma)
+                shares = amounts / (np.einsum("kn,ksn->sn", theta, own) + np.float32(1e-35))
+                new = prior + theta * np.einsum("sn,ksn->kn", shares, own)
+                # The second part is beyond single precision in very long texts.
+                moving = np.abs(new - gamma).mean(axis=0) > 1e-3 + 1e-5 * new.mean(axis=0)
+                gamma = new
+            found[:, texts] = gamma
+            moved.append(texts[moving])
+        left = np.concatenate(moved)
+    return found.T.astype(float)
 
 
 def _bag_arrays(features, weights):
