@@ -1,6 +1,6 @@
 import random
 
-from wordmill.llm.shingle_join import shingle_components
+from wordmill.llm.shingle_join import _merged, shingle_components
 
 
 def _brute(rows, width=5):
@@ -66,6 +66,13 @@ def test_many_heavily_edited_copies(spark):
     assert _got(spark, rows) == _brute(rows)
 
 
+def test_all_sets_linked_to_a_pivot_become_one_component(spark):
+    """Also those with smaller keys than the pivot; else they are compared pair by pair later."""
+    components = spark.createDataFrame([(key, key) for key in (1, 2, 3, 5, 7, 9)], "key long, component long")
+    links = spark.createDataFrame([(1, 5), (2, 5), (3, 5), (5, 9)], "a long, b long")
+    assert {tuple(r) for r in _merged(components, links).collect()} == {(1, 1), (2, 1), (3, 1), (5, 1), (7, 7), (9, 1)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, "One two"), (5, "one\x0btwo"), (5, "one two"), (6, "É a b c d e"),
             (7, "é a b c d e"), (None, "one TWO"), (8, "a " * 200_000), (9, "A " * 7), (10, "one two")]

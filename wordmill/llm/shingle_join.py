@@ -17,6 +17,8 @@ compared exhaustively.  The components are therefore exact.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,8 @@ FREQUENT = 65_536
 BITMAP_BITS = 1 << 23
 #: Least share of linked pairs for which another round of pivots is worth its run.
 PIVOT_YIELD = 0.25
+#: Ratio of the sizes at which one class of set sizes ends and begins.
+SIZE_STEP = 1.25
 #: Parts of the shingle space whose counts the suffix filter compares.
 PARTS = 256
 #: Largest count of a part; sets with so many shingles in one are compared whole.
@@ -211,16 +215,43 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
-    """Components after joining some linked ones: each takes the least linked label, followed twice."""
-    label = components.select(F.col("key").alias("a"), F.col("component").alias("x"))
-    other = components.select(F.col("key").alias("b"), F.col("component").alias("y"))
-    hook = links.join(label, "a").join(other, "b").groupBy(F.greatest("x", "y").alias("component")).agg(
-        F.min(F.least("x", "y")).alias("to"))
-    hook = stored(hook.where("component <> to"), "join-hooks")
-    for _ in range(3):
-        components = components.join(hook, "component", "left").select(
-            "key", F.coalesce("to", "component").alias("component"))
-    return stored(components, "join-components")
+    """Components after joining all that the links connect."""
+    label = components.select(F.col("key").alias("a"), F.col("component").alias("src"))
+    other = components.select(F.col("key").alias("b"), F.col("component").alias("dst"))
+    joined = connected_components(links.join(label, "a").join(other, "b").select("src", "dst").where("src <> dst"))
+    joined = joined.select(F.col("id").alias("component"), F.col("component").alias("to"))
+    return stored(components.join(joined, "component", "left").select(
+        "key", F.coalesce("to", "component").alias("component")), "join-components")
+
+
+def _size_class(size):
+    return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+
+def _apart(rows: DataFrame, percent: int) -> DataFrame:
+    """Rows of different components that meet at a token and may be similar enough, paired.
+
+    What follows the meeting place in a set's order limits the size of the other set:
+    ``room``.  The smaller set of a pair must leave room for one of at least its own
+    size, which only the first part of its prefix does.  So each set meets, as the
+    larger one, the smaller ones of the size classes it has room for.  Components are
+    compared by their extremes first, so that members of one never meet each other.
+    """
+    rows = rows.withColumn("room", F.expr(f"(n - place) * {100 + percent} div {percent} - n"))
+    fewest = F.ceil(F.col("n") * percent / F.lit(100))
+    smaller = rows.where("n <= room").withColumn("class", _size_class(F.col("n")))
+    larger = rows.where(F.col("room") >= fewest).withColumn("class", F.explode(F.sequence(
+        _size_class(fewest), _size_class(F.least("n", "room")))))
+    kinds = larger.groupBy("token", "class", "component").agg(F.min("n").alias("least"), F.max("room").alias("most"))
+    others = smaller.groupBy("token", "class", F.col("component").alias("component_2")).agg(
+        F.min("n").alias("least_2"), F.max("n").alias("largest_2"), F.max("room").alias("most_2"))
+    kinds = kinds.join(others, ["token", "class"]).where(
+        (F.col("component") != F.col("component_2")) & (F.col("least_2") <= F.col("most"))
+        & (F.col("least") <= F.col("most_2")) & (100 * F.col("largest_2") >= percent * F.col("least")))
+    kinds = kinds.select("token", "component", "component_2").distinct()
+    rows = rows.drop("room")
+    others = rows.select("token", *[F.col(c).alias(f"{c}_2") for c in rows.columns if c != "token"])
+    return kinds.join(rows, ["token", "component"]).join(others, ["token", "component_2"])
 
 
 def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -299,11 +330,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
         rows = rows.join(apart.select("token"), "token")
         last = last or left[0] <= left[1]
         if last:
-            kinds = rows.select("token", "component").distinct()
-            pairs = kinds.join(kinds.select("token", F.col("component").alias("component_2")), "token") \
-                .where("component < component_2").join(rows, ["token", "component"])
-            others = rows.select("token", *[F.col(c).alias(f"{c}_2") for c in columns])
-            pairs = pairs.join(others, ["token", "component_2"])
+            pairs = _apart(rows, percent)
         else:
             # The set with the fewest shingles of its own is the most central one.
             order = (F.col("unmet") if tested is None else F.xxhash64("key", F.lit(left[0]))).alias("order")
@@ -318,18 +345,14 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
         sets = with_sets(sets, pairs)
         found = stored(_verified(pairs, sets, percent), "join-verified")
         tested = found if tested is None else tested.unionByName(found)
+        components = _merged(components, found.where("linked"))
         if last:
             break
-        components = _merged(components, found.where("linked"))
         # Pivots pay while a fair share of what they are compared with is linked to them.
         last = found.agg(F.coalesce(F.avg(F.col("linked").cast("int")), F.lit(0.0))).first()[0] < PIVOT_YIELD
 
     keys = members.groupBy("key").agg(F.min("id").alias("least"))
-    if tested is not None:
-        linked = connected_components(tested.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst")))
-        keys = keys.join(linked.withColumnRenamed("id", "key"), "key", "left")
-    else:
-        keys = keys.withColumn("component", F.col("key"))
+    keys = keys.join(components, "key", "left")
     group = keys.withColumn("component", F.coalesce("component", "key"))
     least = group.groupBy("component").agg(F.min("least").alias("least"))
     named = group.select("key", "component").join(least, "component").select("key", "least")
